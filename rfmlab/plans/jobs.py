@@ -8,8 +8,9 @@ own beyond choosing inputs and parameters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rfmlab.operators import cleaning, features, revenue, rfm
+from rfmlab.operators import cleaning, features, profiling, revenue, rfm
 from rfmlab.plans import base
 from rfmlab.sources import read_invoice_lines
 
@@ -64,3 +65,67 @@ def minmax_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sample_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return features.sample_rows(base.scaled_features(spark, base_dir), 500, 42)
+
+
+# Profiling of the raw export ------------------------------------------------
+
+TEXT_COLUMNS = ("invoice_no", "stock_code", "description", "country")
+NUMERIC_COLUMNS = ("quantity", "unit_price", "customer_id")
+ORDER_COLUMNS = (
+    "invoice_date",
+    "invoice_no",
+    "stock_code",
+    "description",
+    "quantity",
+    "unit_price",
+    "customer_id",
+    "country",
+)
+
+
+def table_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    from rfmlab.sources import read_table
+
+    names = ("invoice_lines", "till_events", "line_feed", "cluster_labels")
+    return profiling.table_overview({n: read_table(spark, base_dir, n) for n in names})
+
+
+def profile_raw_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.profile_columns(read_invoice_lines(spark, base_dir), NUMERIC_COLUMNS)
+
+
+def describe_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.describe_numeric(base.customer_rfm(spark, base_dir), features.FEATURES)
+
+
+def describe_categorical(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.describe_categorical(read_invoice_lines(spark, base_dir), TEXT_COLUMNS)
+
+
+def value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.value_counts(read_invoice_lines(spark, base_dir), TEXT_COLUMNS)
+
+
+def raw_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.histogram(read_invoice_lines(spark, base_dir), NUMERIC_COLUMNS, 30)
+
+
+def log_rfm_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.histogram(base.logged_rfm(spark, base_dir), features.FEATURES, 50, name_col="feature")
+
+
+def boxplot_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.boxplot_stats(read_invoice_lines(spark, base_dir), ("quantity", "unit_price"))
+
+
+def preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.preview_rows(read_invoice_lines(spark, base_dir), ORDER_COLUMNS, 5)
+
+
+def duplicate_line_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.duplicate_rows(read_invoice_lines(spark, base_dir))
+
+
+def approx_rfm_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    params = features.robust_scaler_fit(base.customer_rfm(spark, base_dir), exact=False)
+    return params.select("feature", F.col("q1").alias("p25"), F.col("median").alias("p50"), F.col("q3").alias("p75"))
