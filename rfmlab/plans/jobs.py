@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmlab.operators import cleaning, features, profiling, revenue, rfm
+from rfmlab.operators import cleaning, features, metrics, profiling, revenue, rfm, segments
 from rfmlab.plans import base
 from rfmlab.sources import read_invoice_lines
 
@@ -129,3 +129,111 @@ def duplicate_line_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_rfm_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     params = features.robust_scaler_fit(base.customer_rfm(spark, base_dir), exact=False)
     return params.select("feature", F.col("q1").alias("p25"), F.col("median").alias("p50"), F.col("q3").alias("p75"))
+
+
+# Scores of the published labellings -----------------------------------------
+
+
+def _labelled_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct published labels joined to the scaled feature space."""
+    return base.distinct_labels(spark, base_dir).join(base.scaled_features(spark, base_dir), "customer_id")
+
+
+def inertia(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.inertia(_labelled_points(spark, base_dir))
+
+
+def silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.silhouette(_labelled_points(spark, base_dir))
+
+
+def silhouette_sampled(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.silhouette_sampled(_labelled_points(spark, base_dir), sample_size=10000, seed=42)
+
+
+def davies_bouldin(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.davies_bouldin(_labelled_points(spark, base_dir))
+
+
+def calinski_harabasz(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.calinski_harabasz(_labelled_points(spark, base_dir))
+
+
+def noise_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.noise_summary(_labelled_points(spark, base_dir))
+
+
+def compare_algorithms(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.compare_algorithms(_labelled_points(spark, base_dir))
+
+
+def cluster_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    labels = base.distinct_labels(spark, base_dir)
+    in_rfm = labels.join(base.customer_rfm(spark, base_dir).select("customer_id"), "customer_id", "left_semi")
+    return segments.cluster_sizes(in_rfm)
+
+
+def label_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+    return segments.label_crosstab(base.distinct_labels(spark, base_dir))
+
+
+# Segments of the published K-Means labelling --------------------------------
+
+KMEANS = "K-Means"
+
+
+def _kmeans_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
+    labels = base.distinct_labels(spark, base_dir, KMEANS).select("customer_id", "cluster")
+    return labels.join(base.customer_rfm(spark, base_dir), "customer_id")
+
+
+def cluster_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return segments.cluster_profile(_kmeans_rfm(spark, base_dir))
+
+
+def cluster_profile_all_algorithms(spark: SparkSession, base_dir: str) -> DataFrame:
+    labelled = base.distinct_labels(spark, base_dir).join(base.customer_rfm(spark, base_dir), "customer_id")
+    return segments.cluster_profile(labelled, part=["algorithm"])
+
+
+def segment_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    labels = base.distinct_labels(spark, base_dir, KMEANS)
+    profile = cluster_profile(spark, base_dir)
+    return segments.segment_customers(base.customer_rfm(spark, base_dir), labels, profile)
+
+
+def snake_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return segments.snake_profile(_kmeans_rfm(spark, base_dir), cluster_profile(spark, base_dir))
+
+
+def profile_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return segments.profile_matrix(cluster_profile(spark, base_dir))
+
+
+def _customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return segment_customers(spark, base_dir).select("customer_id", "segment")
+
+
+def segment_revenue_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revenue.revenue_by_month_and_segment(base.clean_lines(spark, base_dir), _customer_segments(spark, base_dir))
+
+
+def segment_country_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revenue.customers_by_segment_and_country(base.clean_lines(spark, base_dir), _customer_segments(spark, base_dir))
+
+
+def assign_to_nearest_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    points = base.scaled_features(spark, base_dir)
+    train = base.distinct_labels(spark, base_dir, KMEANS).join(points, "customer_id")
+    return segments.assign_nearest(points, segments.centroids(train))
+
+
+def segment_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    old = base.distinct_labels(spark, base_dir, KMEANS).select("customer_id", F.col("cluster").alias("old_cluster"))
+    new = assign_to_nearest_segment(spark, base_dir).select("customer_id", F.col("cluster").alias("new_cluster"))
+    return (
+        old.join(new, "customer_id")
+        .where(F.col("old_cluster") != F.col("new_cluster"))
+        .join(base.customer_rfm(spark, base_dir), "customer_id")
+        .select("customer_id", "old_cluster", "new_cluster", "recency", "frequency", "monetary")
+    )
