@@ -10,7 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmlab.operators import cleaning, features, metrics, profiling, revenue, rfm, segments
+from rfmlab.operators import (
+    cleaning,
+    dbscan,
+    features,
+    gmm,
+    kmeans,
+    metrics,
+    neighbors,
+    pca,
+    profiling,
+    revenue,
+    rfm,
+    segments,
+)
 from rfmlab.plans import base
 from rfmlab.sources import read_invoice_lines
 
@@ -237,3 +250,101 @@ def segment_drift(spark: SparkSession, base_dir: str) -> DataFrame:
         .join(base.customer_rfm(spark, base_dir), "customer_id")
         .select("customer_id", "old_cluster", "new_cluster", "recency", "frequency", "monetary")
     )
+
+
+# Model fits in the scaled feature space -------------------------------------
+
+SWEEP_KS = tuple(range(2, 9))
+
+
+def kmeans_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    points = base.fitted_features(spark, base_dir)
+    model = kmeans.fit_kmeans(points, [3], n_init=10, seed=42, max_iter=300)[3]
+    return kmeans.assign(points, model)
+
+
+def kmeans_centres(spark: SparkSession, base_dir: str) -> DataFrame:
+    points = base.fitted_features(spark, base_dir)
+    model = kmeans.fit_kmeans(points, [3], n_init=10, seed=42, max_iter=300)[3]
+    return kmeans.centres_table(points, kmeans.assign(points, model)).select(
+        F.col("cluster").cast("int"), "recency", "frequency", "monetary", "customers"
+    )
+
+
+def kmeans_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    points = base.fitted_features(spark, base_dir)
+    models = kmeans.fit_kmeans(points, SWEEP_KS, n_init=10, seed=42, max_iter=300)
+    labelled = None
+    for k in SWEEP_KS:
+        lab = kmeans.assign(points, models[k]).withColumn("algorithm", F.lit(str(k)))
+        labelled = lab if labelled is None else labelled.unionByName(lab)
+    sil = metrics.silhouette(labelled.join(points, "customer_id"))
+    fits = spark.createDataFrame([(str(k), k, float(models[k].inertia)) for k in SWEEP_KS], "algorithm STRING, k INT, inertia DOUBLE")
+    return fits.join(sil, "algorithm", "left").select("k", "inertia", "silhouette").orderBy("k")
+
+
+def _gmm3(spark: SparkSession, base_dir: str):
+    points = base.fitted_features(spark, base_dir)
+    return points, gmm.fit_gmm(points, [3], n_init=5, seed=42)[3]
+
+
+def gmm_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    points, model = _gmm3(spark, base_dir)
+    return gmm.predict(points, model)
+
+
+def gmm_confidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    points, model = _gmm3(spark, base_dir)
+    return gmm.predict(points, model).agg(F.avg("max_probability").alias("mean_max_probability"))
+
+
+def gmm_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    points = base.fitted_features(spark, base_dir)
+    return gmm.sweep_table(spark, gmm.fit_gmm(points, SWEEP_KS, n_init=5, seed=42))
+
+
+def pca_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    points = base.scaled_features(spark, base_dir)
+    return pca.project(points, pca.fit_pca(points))
+
+
+def pca_explained_variance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pca.explained_variance(spark, pca.fit_pca(base.scaled_features(spark, base_dir)))
+
+
+def labelled_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    proj = pca_projection(spark, base_dir)
+    return base.distinct_labels(spark, base_dir).join(proj, "customer_id").select(
+        "algorithm", "customer_id", "cluster", (F.col("cluster") == -1).alias("is_noise"), "pc1", "pc2"
+    )
+
+
+# Density and neighbourhoods ---------------------------------------------------
+
+DBSCAN_EPS = 0.3
+DBSCAN_MIN_SAMPLES = 10
+
+
+def neighbour_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return neighbors.neighbour_counts(base.fitted_features(spark, base_dir), DBSCAN_EPS, DBSCAN_MIN_SAMPLES)
+
+
+def k_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    points = base.fitted_features(spark, base_dir)
+    kd = neighbors.k_distance(points, DBSCAN_MIN_SAMPLES, checkpoint=base.reliable_checkpoint(spark))
+    return kd.orderBy("k_distance", "customer_id")
+
+
+def dbscan_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    points = base.fitted_features(spark, base_dir)
+    return dbscan.dbscan(points, DBSCAN_EPS, DBSCAN_MIN_SAMPLES, checkpoint=base.reliable_checkpoint(spark))
+
+
+def dbscan_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    points = base.fitted_features(spark, base_dir)
+    return dbscan.sweep(points, (0.2, 0.3, 0.4, 0.5), DBSCAN_MIN_SAMPLES, checkpoint=base.reliable_checkpoint(spark))
+
+
+def dbscan_noise_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    noise = dbscan_clusters(spark, base_dir).where(F.col("cluster") == -1).select("customer_id")
+    return noise.join(base.customer_rfm(spark, base_dir), "customer_id")
