@@ -23,6 +23,7 @@ from rfmlab.operators import (
     revenue,
     rfm,
     segments,
+    ward,
 )
 from rfmlab.plans import base
 from rfmlab.sources import read_invoice_lines
@@ -348,3 +349,23 @@ def dbscan_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 def dbscan_noise_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     noise = dbscan_clusters(spark, base_dir).where(F.col("cluster") == -1).select("customer_id")
     return noise.join(base.customer_rfm(spark, base_dir), "customer_id")
+
+
+# Ward tree -------------------------------------------------------------------
+
+
+def _ward(spark: SparkSession, base_dir: str):
+    points = base.fitted_features(spark, base_dir)
+    ckpt = base.reliable_checkpoint(spark)
+    log, members = ward.merge_log(points, checkpoint=ckpt)
+    return ckpt(log), members, ckpt
+
+
+def ward_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    log, members, ckpt = _ward(spark, base_dir)
+    return ward.cut(log, members, 3, checkpoint=ckpt)
+
+
+def ward_merge_tree(spark: SparkSession, base_dir: str) -> DataFrame:
+    log, _, _ = _ward(spark, base_dir)
+    return ward.top_merges(log, 29)
