@@ -369,3 +369,44 @@ def ward_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 def ward_merge_tree(spark: SparkSession, base_dir: str) -> DataFrame:
     log, _, _ = _ward(spark, base_dir)
     return ward.top_merges(log, 29)
+
+
+# Partner feed --------------------------------------------------------------------
+
+
+def ingest_invoice_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    from rfmlab.session import scratch_path
+    from rfmlab.sources import feed, read_line_feed
+
+    out = scratch_path(spark, "feed-ingest")
+    typed, _ = feed.ingest(read_line_feed(spark, base_dir), f"{out}/typed", f"{out}/quarantine")
+    return typed
+
+
+def feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    from rfmlab.sources import feed, read_line_feed
+
+    return feed.quarantine(feed.parse_lines(read_line_feed(spark, base_dir)))
+
+
+def incremental_feed_load(spark: SparkSession, base_dir: str, n_runs: int = 4) -> DataFrame:
+    """Load the feed in delivery order over ``n_runs`` runs, each taking only new files."""
+    from rfmlab.session import scratch_path
+    from rfmlab.sources import read_line_feed
+    from rfmlab.streaming import feed_loader
+
+    lines = read_line_feed(spark, base_dir)
+    state = scratch_path(spark, "feed-load")
+    day = F.regexp_extract("file_name", r"inbound/([^/]+)/", 1)
+    for upper in feed_loader.delivery_batches(lines, n_runs):
+        feed_loader.load_new_files(spark, lines.where(day <= upper), state)
+    return feed_loader.committed(spark, state, "typed", feed_loader.TYPED_DDL)
+
+
+def combined_customer_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
+    from rfmlab.sources import feed, read_line_feed
+    from rfmlab.sources.tables import INVOICE_COLUMNS
+
+    feed_rows = feed.typed_rows(feed.parse_lines(read_line_feed(spark, base_dir))).select(*INVOICE_COLUMNS)
+    lines = read_invoice_lines(spark, base_dir).select(*INVOICE_COLUMNS).unionByName(feed_rows)
+    return rfm.customer_rfm(cleaning.clean_transactions(lines))
