@@ -177,8 +177,14 @@ def noise_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.noise_summary(_labelled_points(spark, base_dir))
 
 
-def compare_algorithms(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metrics.compare_algorithms(_labelled_points(spark, base_dir))
+def compare_algorithms(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """The comparison table, also written as one CSV file with a header."""
+    from rfmlab.session import scratch_path
+    from rfmlab.sources.csv_io import csv_sink
+
+    comparison = metrics.compare_algorithms(_labelled_points(spark, base_dir))
+    csv_sink(comparison, out_path or scratch_path(spark, "algorithm-comparison"), single_file=True)
+    return comparison
 
 
 def cluster_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -201,31 +207,50 @@ def _kmeans_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
     return labels.join(base.customer_rfm(spark, base_dir), "customer_id")
 
 
-def cluster_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+def _profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return segments.cluster_profile(_kmeans_rfm(spark, base_dir))
 
 
+def cluster_profile(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Profile of the published K-Means segments, also written as one CSV file."""
+    from rfmlab.session import scratch_path
+    from rfmlab.sources.csv_io import csv_sink
+
+    profile = _profile(spark, base_dir)
+    csv_sink(profile, out_path or scratch_path(spark, "cluster-profile"), single_file=True)
+    return profile
+
+
 def cluster_profile_all_algorithms(spark: SparkSession, base_dir: str) -> DataFrame:
     labelled = base.distinct_labels(spark, base_dir).join(base.customer_rfm(spark, base_dir), "customer_id")
     return segments.cluster_profile(labelled, part=["algorithm"])
 
 
-def segment_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+def _segment_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     labels = base.distinct_labels(spark, base_dir, KMEANS)
-    profile = cluster_profile(spark, base_dir)
-    return segments.segment_customers(base.customer_rfm(spark, base_dir), labels, profile)
+    return segments.segment_customers(base.customer_rfm(spark, base_dir), labels, _profile(spark, base_dir))
+
+
+def segment_customers(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Labelled customers, also written as CSV with a header."""
+    from rfmlab.session import scratch_path
+    from rfmlab.sources.csv_io import csv_sink
+
+    labelled = _segment_customers(spark, base_dir)
+    csv_sink(labelled, out_path or scratch_path(spark, "segment-customers"))
+    return labelled
 
 
 def snake_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return segments.snake_profile(_kmeans_rfm(spark, base_dir), cluster_profile(spark, base_dir))
+    return segments.snake_profile(_kmeans_rfm(spark, base_dir), _profile(spark, base_dir))
 
 
 def profile_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return segments.profile_matrix(cluster_profile(spark, base_dir))
+    return segments.profile_matrix(_profile(spark, base_dir))
 
 
 def _customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return segment_customers(spark, base_dir).select("customer_id", "segment")
+    return _segment_customers(spark, base_dir).select("customer_id", "segment")
 
 
 def segment_revenue_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -410,3 +435,38 @@ def combined_customer_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
     feed_rows = feed.typed_rows(feed.parse_lines(read_line_feed(spark, base_dir))).select(*INVOICE_COLUMNS)
     lines = read_invoice_lines(spark, base_dir).select(*INVOICE_COLUMNS).unionByName(feed_rows)
     return rfm.customer_rfm(cleaning.clean_transactions(lines))
+
+
+def upsert_customer_labels(spark: SparkSession, base_dir: str, run_time: str = "2025-03-01 02:00:00") -> DataFrame:
+    """Merge a fresh DBSCAN labelling into a published copy of the label table."""
+    from rfmlab.operators import labels
+    from rfmlab.session import scratch_path
+    from rfmlab.sources import read_cluster_labels
+
+    from rfmlab.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    fresh = dbscan_clusters(spark, base_dir)
+    published = scratch_path(spark, "labels")
+    labels.write_table(read_cluster_labels(spark, base_dir), published)
+    return labels.merge_in_place(published, fresh, "DBSCAN", F.lit(run_time).cast("timestamp_ntz"))
+
+
+# Reports written as CSV and the end-to-end run ---------------------------------
+
+
+def segment_customers_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit, compare and name segments from the raw export; write the reports."""
+    from rfmlab.plans.pipeline import PipelineConfig, run_pipeline
+    from rfmlab.session import scratch_path
+
+    out = run_pipeline(read_invoice_lines(spark, base_dir), scratch_path(spark, "segmentation"), PipelineConfig())
+    return out["segment_customers"]
+
+
+def kmeans_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Named segments of a fresh three-cluster K-Means fit of the export."""
+    points = base.fitted_features(spark, base_dir)
+    model = kmeans.fit_kmeans(points, [3], n_init=10, seed=42, max_iter=300)[3]
+    labelled = kmeans.assign(points, model).join(base.customer_rfm(spark, base_dir), "customer_id")
+    return segments.cluster_profile(labelled)
