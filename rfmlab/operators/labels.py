@@ -35,13 +35,15 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 def merge_in_place(table_path: str, fresh: DataFrame, algorithm: str, run_time: Column) -> DataFrame:
     """Upsert ``fresh`` into the label table stored at ``table_path``.
 
-    The merged rows are first written to the shared checkpoint folder, which
+    The merged rows are first written as a table in the shared folder, which
     cuts their dependency on the files about to be replaced; then the table
     is overwritten from that copy.  Rerunning with the same input gives the
     same table.
     """
     spark = fresh.sparkSession
     target = spark.read.parquet(table_path)
-    merged = upsert_labels(target, fresh, algorithm, run_time).checkpoint(eager=True)
+    from rfmlab.session import materialize
+
+    merged = materialize(upsert_labels(target, fresh, algorithm, run_time), "labels-merge")
     merged.write.mode("overwrite").parquet(table_path)
     return spark.read.parquet(table_path)

@@ -35,22 +35,20 @@ def distinct_labels(spark: SparkSession, base_dir: str, algorithm: str | None =
 
 
 def fitted_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Scaled features written to the shared checkpoint folder.
+    """Scaled features written as a table in the shared checkpoint folder.
 
     Iterative fits read the points once per pass; a reliable checkpoint cuts
     the lineage back to the raw export, so a lost executor re-reads the
     checkpoint instead of re-running the cleaning and RFM aggregation.
     """
-    from rfmlab.session import ensure_checkpoint_dir
+    from rfmlab.session import materialize
 
-    ensure_checkpoint_dir(spark)
-    return scaled_features(spark, base_dir).checkpoint(eager=True)
+    return materialize(scaled_features(spark, base_dir), "features")
 
 
 def reliable_checkpoint(spark: SparkSession):
     """A function that writes a DataFrame to the shared checkpoint folder and
     returns it with its lineage cut (used between rounds of iterative jobs)."""
-    from rfmlab.session import ensure_checkpoint_dir
+    from rfmlab.operators.dbscan import reliable_checkpoint
 
-    ensure_checkpoint_dir(spark)
-    return lambda df: df.checkpoint(eager=True)
+    return reliable_checkpoint

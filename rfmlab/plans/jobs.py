@@ -149,8 +149,16 @@ def approx_rfm_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _labelled_points(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct published labels joined to the scaled feature space."""
-    return base.distinct_labels(spark, base_dir).join(base.scaled_features(spark, base_dir), "customer_id")
+    """Distinct published labels joined to the scaled feature space.
+
+    Written once as a table: every metric reads it, and the scaled features
+    behind it cost a full pass over the export.
+    """
+    from rfmlab.session import materialize
+
+    return materialize(
+        base.distinct_labels(spark, base_dir).join(base.scaled_features(spark, base_dir), "customer_id"), "labelled"
+    )
 
 
 def inertia(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -50,3 +50,15 @@ def build_session(app_name: str = "rfmlab", master: str | None = None) -> SparkS
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
+
+
+def materialize(df, name: str = "table"):
+    """Write ``df`` as parquet below the shared folder and return it read back.
+
+    The result has no lineage to its inputs: later jobs read the written
+    files, which survive the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

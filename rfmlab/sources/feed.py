@@ -42,7 +42,7 @@ def _fields(text: Column) -> Column:
 
 
 def _date(field: Column) -> Column:
-    parts = [F.regexp_extract(field, DATE_PATTERN, i).cast("int") for i in range(1, 6)]
+    parts = [F.regexp_extract(field, DATE_PATTERN, i).try_cast("int") for i in range(1, 6)]
     month, day, year, hour, minute = parts
     return F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
 

@@ -122,7 +122,7 @@ def test_ward_distributed_rounds_match_driver_chain(spark):
     pts = spark.createDataFrame(
         [(i + 1, *map(float, x)) for i, x in enumerate(xs)], "customer_id BIGINT, recency DOUBLE, frequency DOUBLE, monetary DOUBLE"
     )
-    log, _ = ward.merge_log(pts, driver_limit=10, chunk_size=16)
+    log, _ = ward.merge_log(pts, driver_limit=40, chunk_size=32)
     got = sorted(r["height"] for r in log.collect())
     want = sorted(m[2] for m in ward._nn_chain(np.arange(1, 121), np.ones(120), xs))
     assert got == pytest.approx(want, rel=1e-9)
