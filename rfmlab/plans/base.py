@@ -13,8 +13,19 @@ def clean_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.clean_transactions(read_invoice_lines(spark, base_dir))
 
 
+def customer_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-customer aggregate of the clean lines, written once as a table.
+
+    The snapshot and the scaler's quartiles are subqueries over this table;
+    reading it back keeps them from re-aggregating the whole export.
+    """
+    from rfmlab.session import materialize
+
+    return materialize(rfm.customer_purchases(clean_lines(spark, base_dir)), "purchases")
+
+
 def customer_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rfm.customer_rfm(clean_lines(spark, base_dir))
+    return rfm.rfm_from_purchases(customer_purchases(spark, base_dir))
 
 
 def logged_rfm(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -478,3 +478,14 @@ def kmeans_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     model = kmeans.fit_kmeans(points, [3], n_init=10, seed=42, max_iter=300)[3]
     labelled = kmeans.assign(points, model).join(base.customer_rfm(spark, base_dir), "customer_id")
     return segments.cluster_profile(labelled)
+
+
+def csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The invoice export written as delimited text and read back with its schema."""
+    from rfmlab.session import scratch_path
+    from rfmlab.sources.csv_io import csv_scan, csv_sink
+    from rfmlab.sources.tables import INVOICE_SCHEMA
+
+    path = scratch_path(spark, "invoice-csv")
+    csv_sink(read_invoice_lines(spark, base_dir), path)
+    return csv_scan(spark, path, schema=INVOICE_SCHEMA)
