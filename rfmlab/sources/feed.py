@@ -104,9 +104,22 @@ def quarantine(parsed: DataFrame) -> DataFrame:
 
 
 def ingest(lines: DataFrame, target_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
-    """Parse once, write typed rows and quarantined lines as tables, return both read back."""
-    parsed = parse_lines(lines)
+    """Write typed rows and quarantined lines as tables and return both read back.
+
+    Both outputs come from one pass: a single write partitioned by outcome
+    ('typed' / 'quarantine'), whose two folders are then the two tables.
+    """
     spark = lines.sparkSession
-    typed_rows(parsed).write.mode("overwrite").parquet(target_path)
-    quarantine(parsed).write.mode("overwrite").parquet(quarantine_path)
+    parsed = parse_lines(lines)
+    outcome = F.when(F.col("reason").isNull(), F.lit("typed")).otherwise(F.lit("quarantine"))
+    both = parsed.where(~F.col("skipped")).select(
+        "file_name", "line_no", "text", "reason", *INVOICE_COLUMNS, outcome.alias("outcome")
+    )
+    staging = f"{target_path.rstrip('/')}_parsed"
+    both.write.mode("overwrite").partitionBy("outcome").parquet(staging)
+    parsed_back = spark.read.parquet(staging)
+    typed = parsed_back.where(F.col("outcome") == "typed").select("file_name", "line_no", *INVOICE_COLUMNS)
+    bad = parsed_back.where(F.col("outcome") == "quarantine").select("file_name", "line_no", "text", "reason")
+    typed.write.mode("overwrite").parquet(target_path)
+    bad.write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(target_path), spark.read.parquet(quarantine_path)
