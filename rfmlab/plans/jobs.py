@@ -489,3 +489,9 @@ def csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     path = scratch_path(spark, "invoice-csv")
     csv_sink(read_invoice_lines(spark, base_dir), path)
     return csv_scan(spark, path, schema=INVOICE_SCHEMA)
+
+
+def ward_cut_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cluster sizes of the Ward tree cut at k = 2..8, to choose k from one tree."""
+    log, members, ckpt = _ward(spark, base_dir)
+    return ward.cut_sweep(log, members, SWEEP_KS, checkpoint=ckpt)

@@ -194,3 +194,16 @@ def test_minmax_constant_column_is_zero(spark):
     got = {r["customer_id"]: (r["recency"], r["frequency"], r["monetary"]) for r in features.minmax_normalize(df).collect()}
     assert got == {1: (0.0, 0.0, 0.0), 2: (0.0, 1.0, 1.0)}
     assert not math.isnan(got[1][0])
+
+
+def test_ward_cut_sweep_matches_single_cuts(spark):
+    rng = np.random.default_rng(11)
+    xs = rng.normal(size=(60, 3))
+    pts = spark.createDataFrame(
+        [(i + 1, *map(float, x)) for i, x in enumerate(xs)], "customer_id BIGINT, recency DOUBLE, frequency DOUBLE, monetary DOUBLE"
+    )
+    log, members = ward.merge_log(pts)
+    sweep = {(r["k"], r["cluster"]): r["customers"] for r in ward.cut_sweep(log, members, [2, 3, 4]).collect()}
+    for k in (2, 3, 4):
+        single = {r["cluster"]: r["count"] for r in ward.cut(log, members, k).groupBy("cluster").count().collect()}
+        assert {c: n for (kk, c), n in sweep.items() if kk == k} == single
