@@ -49,14 +49,19 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[new], np.add.reduceat(counts, new) if len(new) else counts
 
 
+def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Where each run of equal non-negative values begins and ends."""
+    cuts = np.flatnonzero(np.diff(values, prepend=-1)).tolist()
+    return zip(cuts, [*cuts[1:], len(values)][: len(cuts)], strict=True)
+
+
 def _rows(keys: np.ndarray, counts: np.ndarray, parts: np.ndarray) -> pd.DataFrame:
     """Sorted keys packed into one row for each part of the key space."""
-    cuts = np.flatnonzero(np.diff(parts, prepend=-1))
-    ends = [*cuts[1:], len(parts)]
+    runs = list(_runs(parts))
     return pd.DataFrame({
-        "part": parts[cuts].astype(np.int32),
-        "keys": [keys[a:b].astype("<u8").tobytes() for a, b in zip(cuts, ends, strict=True)],
-        "counts": [counts[a:b].astype("<u8").tobytes() for a, b in zip(cuts, ends, strict=True)],
+        "part": np.array([parts[a] for a, _ in runs], np.int32),
+        "keys": [keys[a:b].astype("<u8").tobytes() for a, b in runs],
+        "counts": [counts[a:b].astype("<u8").tobytes() for a, b in runs],
     })
 
 
@@ -122,8 +127,7 @@ class Reader:
 
     def _ranges(self, parts: np.ndarray) -> Iterator[tuple[int, slice]]:
         """Of sorted part numbers, each part that exists and where its entries lie."""
-        cuts = np.flatnonzero(np.diff(parts, prepend=-1))
-        for a, b in zip(cuts, [*cuts[1:], len(parts)], strict=True):
+        for a, b in _runs(parts):
             part = int(parts[a])
             if self.starts[part] < self.starts[part + 1]:
                 yield part, slice(a, b)
