@@ -34,6 +34,8 @@ FRESH, SPACED, WHITES, LETTERS, NUMBERS, OTHERS, TAKE1, TAKE2 = range(8)
 
 _CLOSED = (FRESH, WHITES, LETTERS, NUMBERS)
 _BLOCK = 256
+#: Characters whose pieces are located at once; a longer text is taken by itself.
+_CHARACTERS = 1 << 20
 _KEPT_PIECES = 400_000
 
 
@@ -90,21 +92,24 @@ def _kinds() -> np.ndarray:
     return kinds
 
 
-def piece_starts(text: str) -> np.ndarray:
-    """Positions at which the pieces of a text begin."""
-    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    n = len(points)
+def piece_starts(texts: list[str]) -> list[np.ndarray]:
+    """Positions at which the pieces of each text begin."""
+    joined = "\0".join([*texts, "", ""])
+    points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
     kinds = _kinds()[points]
+    ends = np.cumsum([len(t) + 1 for t in texts]) - 1
+    kinds[ends] = RESET
     white = kinds == WHITE
-    last = np.flatnonzero(white[:-1] & ~white[1:])
+    last = np.flatnonzero(white[:-1] & ~white[1:] & (kinds[1:] != RESET))
     kinds[last] = np.where(points[last] == 32, LEAD, LONE)
-    for at in np.flatnonzero(points[:-1] == 39):
-        if text[at + 1] in "stmd":
-            kinds[at] = QUOTE1
-        elif text[at + 1 : at + 3] in ("re", "ve", "ll"):
-            kinds[at] = QUOTE2
+    quotes = np.flatnonzero(points[:-2] == 39)
+    first, second = points[quotes + 1], points[quotes + 2]
+    kinds[quotes[np.isin(first, [ord(c) for c in "stmd"])]] = QUOTE1
+    for a, b in ("re", "ve", "ll"):
+        kinds[quotes[(first == ord(a)) & (second == ord(b))]] = QUOTE2
 
     step, begins, after, mappings = _automaton()
+    n = len(points)
     columns = np.full((-(-n // _BLOCK), _BLOCK), RESET, np.uint8)
     columns.reshape(-1)[:n] = kinds
     columns = np.ascontiguousarray(columns.T)
@@ -120,7 +125,10 @@ def piece_starts(text: str) -> np.ndarray:
     for i, column in enumerate(columns):
         starts[i] = begins[states, column]
         states = step[states, column]
-    return np.flatnonzero(starts.T.reshape(-1)[:n])
+    found = np.flatnonzero(starts.T.reshape(-1)[:n])
+    cuts = np.searchsorted(found, ends).tolist()
+    begin = [0, *(ends[:-1] + 1).tolist()]
+    return [found[a:b] - base for a, b, base in zip([0, *(c + 1 for c in cuts[:-1])], cuts, begin, strict=True)]
 
 
 class Vocabulary(dict):
@@ -194,12 +202,19 @@ class Vocabulary(dict):
             a = end[a]
         return ids
 
-    def encode(self, text: str | None) -> list[int]:
-        if not text:
-            return []
-        starts = piece_starts(text).tolist()
-        pieces = [text[a:b] for a, b in zip(starts, [*starts[1:], len(text)], strict=True)]
-        return list(chain.from_iterable(map(self.__getitem__, pieces)))
+    def encode(self, texts: list[str | None]) -> Iterator[list[int]]:
+        """Token ids of each text; null counts as empty."""
+        held: list[str] = []
+        size = 0
+        for i, text in enumerate(texts, 1):
+            held.append(text or "")
+            size += len(held[-1])
+            if size >= _CHARACTERS or i == len(texts):
+                for own, starts in zip(held, piece_starts(held), strict=True):
+                    at = starts.tolist()
+                    pieces = [own[a:b] for a, b in zip(at, [*at[1:], len(own)])]
+                    yield list(chain.from_iterable(map(self.__getitem__, pieces)))
+                held, size = [], 0
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -228,7 +243,7 @@ def encode(spark: SparkSession, text: Column, ranks: str) -> Column:
         vocabulary = _vocabulary(name)
         lengths = np.fromiter(map(len, vocabulary.tokens), np.int64)
         for texts in batches:
-            parts = [np.array(vocabulary.encode(text.as_py()), np.int32) for text in texts]
+            parts = [np.array(ids, np.int32) for ids in vocabulary.encode(texts.to_pylist())]
             bounds = pa.array(np.cumsum([0, *map(len, parts)]), pa.int32())
             ids = np.concatenate([*parts, np.zeros(0, np.int32)])
             offsets = np.concatenate([*(np.cumsum(lengths[p]) - lengths[p] for p in parts), np.zeros(0, np.int64)])

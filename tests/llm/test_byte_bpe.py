@@ -26,8 +26,7 @@ def test_ids_equal_the_tokenizer_library(reference):
     parts = [" ", " ", "  ", "\n", "\t", "\r\n", " ", "　", "'", "'s", "'re", "'ll", "'LL", "'x", "''", "s", "re", "ve", "l", "word", "É", "ß", "12", "½", "٣", ".", ",", "!?", "_", "漢字", "👍🏽", "é", "\x1c", "\x00", "<|endoftext|>"]
     vocabulary = Vocabulary(PATH)
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(6000)] + ["".join(rng.choices(parts, k=5000)), "ab" * 700, "a" * 999, " " * 3000 + "x", "\n" * 500]
-    for text in texts:
-        ids = vocabulary.encode(text)
+    for text, ids in zip(texts, vocabulary.encode(texts), strict=True):
         assert ids == reference.encode_ordinary(text), repr(text[:200])
         assert vocabulary.decode(ids) == text.encode()
 
