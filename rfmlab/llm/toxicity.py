@@ -21,6 +21,8 @@ from rfmlab.llm.words import LOWER, blocks, hash_spans, spans
 WINDOW, STRIDE = 64, 32
 WORD_SLOTS, TRIGRAM_SLOTS = 1 << 14, 1 << 12
 WIDTH, HIDDEN = 8, 8
+#: Pull of the word and trigram vectors towards zero, so that rare words stay neutral.
+DECAY = 1e-3
 
 _INSIDE = np.zeros(256, bool)
 _INSIDE[[*b"abcdefghijklmnopqrstuvwxyz0123456789", *range(128, 256)]] = True
@@ -73,6 +75,17 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _summed_by(index: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """Sums of the rows with each index from 0 to n - 1."""
+    out = np.zeros((n, rows.shape[1]), rows.dtype)
+    if len(index):
+        order = np.argsort(index, kind="stable")
+        found = index[order]
+        cuts = np.flatnonzero(np.diff(found, prepend=-1))
+        out[found[cuts]] = np.add.reduceat(rows[order], cuts)
+    return out
+
+
 @dataclass
 class Network:
     """Weights of the network; ``train`` fits them, ``score`` applies them."""
@@ -84,7 +97,7 @@ class Network:
         rng = np.random.default_rng(seed)
         draw = lambda *shape, scale: (rng.standard_normal(shape) * scale).astype(np.float32)
         return cls({
-            "words": draw(WORD_SLOTS, WIDTH, scale=0.1), "trigrams": draw(TRIGRAM_SLOTS, WIDTH, scale=0.1),
+            "words": np.zeros((WORD_SLOTS, WIDTH), np.float32), "trigrams": draw(TRIGRAM_SLOTS, WIDTH, scale=0.02),
             "inputs": draw(2 * WIDTH, 6 * HIDDEN, scale=0.4), "biases": np.zeros(6 * HIDDEN, np.float32),
             "forward": draw(HIDDEN, 3 * HIDDEN, scale=0.3), "backward": draw(HIDDEN, 3 * HIDDEN, scale=0.3),
             "attention": draw(2 * HIDDEN, scale=0.3), "output": draw(2 * HIDDEN, scale=0.3), "bias": np.zeros(1, np.float32),
@@ -139,6 +152,7 @@ class Network:
         d_gates = np.zeros((len(vectors) + 1, 2, 3 * HIDDEN), np.float32)
         for side, name in enumerate(("forward", "backward")):
             dh, g[name] = np.zeros((len(at), HIDDEN), np.float32), np.zeros_like(w[name])
+            d_inputs = np.zeros((WINDOW, len(at), 3 * HIDDEN), w[name].dtype)
             for t, h, z, r, new, u in reversed(kept[name]):
                 dh = dh + d_states[t, :, side * HIDDEN : (side + 1) * HIDDEN]
                 dn = dh * (1 - z) * (1 - new * new)
@@ -146,13 +160,14 @@ class Network:
                 du = np.concatenate([dx[:, : 2 * HIDDEN], dn * r], axis=1)
                 g[name] += h.T @ du
                 dh = dh * z + du @ w[name].T
-                np.add.at(d_gates[:, side], at[:, t], dx)
+                d_inputs[t] = dx
+            d_gates[:, side] = _summed_by((at.T.reshape(-1)) % len(d_gates), d_inputs.reshape(-1, 3 * HIDDEN), len(d_gates))
         d_gates = d_gates[:-1].reshape(len(vectors), 6 * HIDDEN)
-        g |= {"inputs": vectors.T @ d_gates, "biases": d_gates.sum(axis=0), "words": np.zeros_like(w["words"]), "trigrams": np.zeros_like(w["trigrams"])}
+        g |= {"inputs": vectors.T @ d_gates, "biases": d_gates.sum(axis=0)}
         d_vectors = d_gates @ w["inputs"].T
-        np.add.at(g["words"], words.slots, d_vectors[:, :WIDTH])
         sizes = np.diff(words.bounds)
-        np.add.at(g["trigrams"], words.trigrams, np.repeat(d_vectors[:, WIDTH:] / sizes[:, None], sizes, axis=0))
+        g["words"] = _summed_by(words.slots, d_vectors[:, :WIDTH], WORD_SLOTS)
+        g["trigrams"] = _summed_by(words.trigrams, np.repeat(d_vectors[:, WIDTH:] / sizes[:, None], sizes, axis=0), TRIGRAM_SLOTS)
         return g, loss
 
     def score(self, texts: Iterable[str | None]) -> np.ndarray:
@@ -172,7 +187,7 @@ def _numbers(word_of: np.ndarray, at: np.ndarray) -> np.ndarray:
     return np.append(word_of, -1)[at]
 
 
-def train(texts: list[str | None], labels: np.ndarray, steps: int = 500, batch: int = 192, seed: int = 7) -> Network:
+def train(texts: list[str | None], labels: np.ndarray, steps: int = 400, batch: int = 192, seed: int = 7) -> Network:
     """Fit the network to labelled texts (1 for toxic).
 
     Labels hold for texts, not windows.  So each pass over the texts learns
@@ -205,15 +220,18 @@ def train(texts: list[str | None], labels: np.ndarray, steps: int = 500, batch:
         texts_now = np.concatenate([rng.choice(toxic, batch // 3), rng.choice(clean, batch - batch // 3)])
         some = first[texts_now] + (rng.random(batch) * number[texts_now]).astype(np.int64)
         chosen = np.where((labels[texts_now] > 0) | (rng.random(batch) < 0.5), best[texts_now], some)
-        numbers = _numbers(word_of, at[chosen])
+        numbers = np.where(rng.random((batch, WINDOW)) < 0.2, -1, _numbers(word_of, at[chosen]))
         used, numbers_of = np.unique(numbers, return_inverse=True)
         shift = int(used[0] == -1)
         gradients, _ = network.gradients(words.chosen(used[shift:]), numbers_of.reshape(numbers.shape) - shift, labels[texts_now])
         rate = 0.02 * min(1, 2 * (1 - step / (steps + 1)))
         for k, g in gradients.items():
             m, v = moments[k]
+            if k in ("words", "trigrams"):
+                g = g + DECAY * network.weights[k]
             m += 0.1 * (g - m)
-            v += 0.01 * (g * g - v)
+            # One scale for a whole table: a word seen once must not move as far as a frequent one.
+            v += 0.01 * ((g * g).sum() / len(used) / WIDTH - v if k in ("words", "trigrams") else g * g - v)
             network.weights[k] -= (rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
     return network
 
