@@ -53,7 +53,7 @@ def simhash(text: Column, shingle_words: int = 4) -> Column:
     return fingerprints(text)
 
 
-def _ball_keys(fingerprint: str) -> Column:
+def ball_keys(fingerprint: str) -> Column:
     """The halves of a fingerprint with none or one of their 32 bits flipped, each tagged with its half."""
     flips = F.concat(F.array(F.lit(0).cast("bigint")), F.transform(F.sequence(F.lit(0), F.lit(31)), lambda i: F.call_function("shiftleft", F.lit(1).cast("bigint"), i)))
     low = F.col(fingerprint).bitwiseAND(F.lit(0xFFFFFFFF))
@@ -72,7 +72,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 4) -> DataFra
     """
     if not 0 <= max_distance <= 5:
         raise ValueError("two halves with balls of radius one find distances from 0 to 5")
-    members = fingerprints.select(F.col("fingerprint").alias("node"), F.explode(_ball_keys("fingerprint")).alias("key"))
+    members = fingerprints.select(F.col("fingerprint").alias("node"), F.explode(ball_keys("fingerprint")).alias("key"))
     return link_buckets(members, lambda pairs: pairs.where(bits_apart("a", "b") <= max_distance))
 
 
