@@ -42,7 +42,9 @@ def is_clean(
     quantity_col: str = "quantity",
     price_col: str = "unit_price",
 ) -> Column:
-    return has_customer(customer_col) & not_cancellation(invoice_col) & positive(quantity_col, price_col)
+    """Filter for purchases; plain comparisons, so that all of it is pushed into the scan."""
+    invoice = F.col(invoice_col)
+    return has_customer(customer_col) & (invoice.isNull() | ~invoice.startswith("C")) & (F.col(quantity_col) > 0) & (F.col(price_col) > 0)
 
 
 def drop_reason(

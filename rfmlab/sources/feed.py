@@ -27,12 +27,12 @@ REASONS = ("field_count", "bad_quantity", "bad_date", "bad_price", "bad_customer
 
 def decoded_text(raw: Column) -> Column:
     """Latin-1 decode, without one trailing carriage return."""
-    return F.regexp_replace(F.decode(raw, "ISO-8859-1"), "\r$", "")
+    return F.regexp_replace(F.decode(raw, "ISO-8859-1"), r"\r\z", "")
 
 
 def field_count(text: Column) -> Column:
-    """Fields = delimiters outside double-quoted segments, plus one."""
-    outside = F.regexp_replace(text, '"[^"]*"', "")
+    """Fields = delimiters outside double-quoted segments, plus one; a quote left open runs to the end."""
+    outside = F.regexp_replace(text, r'"[^"]*("|\z)', "")
     return F.length(outside) - F.length(F.regexp_replace(outside, ",", "")) + 1
 
 

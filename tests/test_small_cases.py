@@ -207,3 +207,21 @@ def test_ward_cut_sweep_matches_single_cuts(spark):
     for k in (2, 3, 4):
         single = {r["cluster"]: r["count"] for r in ward.cut(log, members, k).groupBy("cluster").count().collect()}
         assert {c: n for (kk, c), n in sweep.items() if kk == k} == single
+
+
+def test_feed_lines_lose_one_carriage_return_and_open_quotes_run_to_the_end(spark):
+    from rfmlab.sources.feed import decoded_text, field_count
+
+    rows = spark.createDataFrame([(b"a,b\r\r",), (b"a,b\r",), (b'a,"b,c,d',), (b'"a,b",c',)], "raw binary")
+    got = rows.select(decoded_text(F.col("raw")).alias("t")).select("t", field_count(F.col("t")).alias("n")).collect()
+    assert [tuple(r) for r in got] == [("a,b\r", 2), ("a,b", 2), ('a,"b,c,d', 2), ('"a,b",c', 2)]
+
+
+def test_cleaning_filters_are_pushed_into_the_scan(spark, sf_small):
+    from rfmlab.plans import jobs
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", 5000)
+    plan = jobs.clean_transactions(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = plan[plan.index("PushedFilters") :]
+    assert all(f in pushed for f in ("GreaterThan(quantity,0)", "GreaterThan(unit_price,", "IsNotNull(customer_id)", "StringStartsWith(invoice_no,C)"))
