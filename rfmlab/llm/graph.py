@@ -50,12 +50,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(centres)
 
 
-def link_buckets(members: DataFrame, close: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def link_buckets(
+    members: DataFrame, close: Callable[[DataFrame], DataFrame], may_link: Callable[[Column, Column], Column] = lambda a, b: F.lit(True)
+) -> DataFrame:
     """Components of nodes that share a bucket and pass a check.
 
     ``members`` has ``key`` and ``node``, each pair once; ``close`` takes pairs
-    (``a``, ``b``) and returns those that truly link.  Returns ``node`` and
-    ``component`` of linked nodes.
+    (``a``, ``b``) and returns those that truly link.  ``may_link`` is a cheap
+    condition that all linked pairs meet; others never reach ``close``.
+    Returns ``node`` and ``component`` of linked nodes.
 
     Emitting all pairs of a bucket would be quadratic in dense groups.  So each
     member is first checked against its bucket's smallest member, which joins
@@ -72,7 +75,7 @@ def link_buckets(members: DataFrame, close: Callable[[DataFrame], DataFrame]) ->
         .select("key", "node", "lead")
     )
     shared = materialize(shared, "buckets")
-    stars = shared.where("node <> lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
+    stars = shared.where((F.col("node") != F.col("lead")) & may_link(F.col("lead"), F.col("node"))).select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
     first = materialize(connected_components(close(stars)), "components")
 
     placed = shared.join(first, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
@@ -85,7 +88,7 @@ def link_buckets(members: DataFrame, close: Callable[[DataFrame], DataFrame]) ->
     outside = mixed.where("component <> main").select("key", F.col("node").alias("a"), F.col("component").alias("from"))
     pairs = (
         outside.join(mixed, "key")
-        .where((F.col("component") != F.col("from")) & ((F.col("component") == F.col("main")) | (F.col("node") > F.col("a"))))
+        .where((F.col("component") != F.col("from")) & ((F.col("component") == F.col("main")) | (F.col("node") > F.col("a"))) & may_link(F.col("a"), F.col("node")))
         .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
         .distinct()
     )
