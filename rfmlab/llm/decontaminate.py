@@ -2,7 +2,7 @@
 
 Texts are reduced to templates: numbers, names and units become typed
 placeholders.  Windows of template words are joined by hash with those of the
-benchmark, and the values behind the placeholders must correspond one to one.
+benchmark, and equal values behind the placeholders must stay equal.
 """
 
 from __future__ import annotations
@@ -39,11 +39,14 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(hash_spans(data, starts, stops))
 
 
-def templates(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def templates(data: np.ndarray, merged: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word starts, template words and slot values (0 for ordinary words) of packed texts.
 
     A word with a digit is a number, and a unit word after it a unit.  A
-    capitalised word that does not begin a sentence is a name.
+    capitalised word that does not begin a sentence is a name.  If ``merged``,
+    one that begins a sentence is a name too, and neighbouring numbers or names
+    make one placeholder, so that '12' and '1,000' or 'Anna' and 'Anna Smith'
+    fill the same place.
     """
     starts, stops = spans(_WORD[data])
     if not len(starts):
@@ -55,20 +58,28 @@ def templates(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inner = np.concatenate(([False], breaks[starts[1:]] == breaks[stops[:-1]]))
     second = np.append(data, 0)[starts + 1]
     capital = (data[starts] >= 65) & (data[starts] <= 90) | (data[starts] == 0xC3) & (second >= 0x80) & (second <= 0x9E)
-    name = capital & inner & ~number
+    name = capital & (inner | merged) & ~number
     unit = np.isin(values, _unit_hashes()) & inner & np.concatenate(([False], number[:-1])) & ~number
     words = np.select([number, unit, name], [NUMBER, UNIT, NAME], values)
-    return starts, words, np.where(number | name | unit, values, np.uint64(0))
-
-
-def template_windows(texts: list[str | None], size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    slots = np.where(number | name | unit, values, np.uint64(0))
+    if not merged:
+        return starts, words, slots
+    line_breaks = np.concatenate(([0], np.cumsum(data == 10)))
+    same_line = np.concatenate(([False], line_breaks[starts[1:]] == line_breaks[stops[:-1]]))
+    joins = np.concatenate(([False], (number[1:] & number[:-1] & same_line[1:]) | (name[1:] & name[:-1] & inner[1:])))
+    first = np.flatnonzero(~joins)
+    within = np.arange(len(joins)) - np.repeat(first, np.diff(np.append(first, len(joins))))
+    return starts[first], words[first], np.add.reduceat(np.where(within > 0, mix(slots + within.astype(np.uint64)), slots), first)
+
+
+def template_windows(texts: list[str | None], size: int, merged: bool = False) -> Iterator[tuple[np.ndarray, ...]]:
     """Hash, text, word position and slot values of every window of ``size`` template words.
 
     Windows with fewer than half ordinary words are left out: a template of
     mostly placeholders fits anything.  A text of fewer words has no window.
     """
     for first, data, ends in blocks(texts):
-        starts, words, slots = templates(data)
+        starts, words, slots = templates(data, merged)
         n = len(words) - size + 1
         if n <= 0:
             continue
@@ -80,18 +91,20 @@ def template_windows(texts: list[str | None], size: int) -> Iterator[tuple[np.nd
         filled = np.concatenate(([0], np.cumsum(slots > 0)))
         good = (text_of[:n] == text_of[size - 1 :]) & (2 * (filled[size:] - filled[:-size]) <= size)
         at = np.flatnonzero(good)
-        yield mix(hashes[at]), text_of[at] + first, at - begin[text_of[at]], slots, at
+        yield mix(hashes[at] + np.uint64(merged)), text_of[at] + first, at - begin[text_of[at]], slots, at
 
 
 def _rows(texts: pd.DataFrame, size: int, wanted: np.ndarray | None) -> Iterator[pd.DataFrame]:
-    for hashes, text_of, position, slots, at in template_windows(texts["text"].tolist(), size):
+    own = texts["text"].tolist()
+    found = ((merged, *windows) for merged in (False, True) for windows in template_windows(own, size, merged))
+    for merged, hashes, text_of, position, slots, at in found:
         if wanted is not None:
             bit = (hashes % np.uint64(_FILTER_BITS)).astype(np.int64)
             keep = np.flatnonzero(wanted[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
             hashes, text_of, position, at = hashes[keep], text_of[keep], position[keep], at[keep]
         if len(at):
             yield pd.DataFrame({
-                "id": texts["id"].to_numpy()[text_of], "window": hashes.view(np.int64), "position": position,
+                "id": texts["id"].to_numpy()[text_of], "window": hashes.view(np.int64), "position": position, "merged": merged,
                 "slots": list(slots[at[:, None] + np.arange(size)].view(np.int64)),
             })
 
@@ -103,7 +116,7 @@ def _windows(texts: DataFrame, size: int, wanted: np.ndarray | None = None) -> D
 
     # pandas would turn a column of integers and nulls into inexact floats; strings pass as they are.
     named = texts.withColumn("id", F.col("id").cast("string"))
-    windows = named.mapInPandas(found, "id string, window long, position long, slots array<long>")
+    windows = named.mapInPandas(found, "id string, window long, position long, merged boolean, slots array<long>")
     return windows.withColumn("id", F.col("id").cast(texts.schema["id"].dataType))
 
 
@@ -124,29 +137,37 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 8, cove
 
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``.  A pair is returned if at least ``coverage`` of the item's
-    template windows stand in the document in the same order and distance, and
-    every placeholder value of the item always became one and the same value
-    there, and no two became the same.  Items shorter than a window have none
+    template windows stand in one passage of the document, and every placeholder
+    value of the item always became one and the same value there.  Words may be
+    put in or left out, up to half the item's number of words.  Templates with
+    and without merged placeholders are searched for, and either is enough.
+    Items shorter than a window have none
     and are not searched for; null texts match nothing; repeated rows count
     once.  Returns ``doc_id``, ``item_id``, ``coverage`` and ``reworded``, which
     tells whether placeholder values were changed.
     """
     items = _windows(benchmark.select(F.col("item_id").alias("id"), "text").distinct(), window)
-    item_sizes = items.groupBy("id").agg(F.count_distinct("position").alias("n"))
+    item_sizes = items.groupBy(F.col("id").alias("item_id"), "merged").agg(
+        F.count_distinct("position").alias("n"), F.floor((F.max("position") + window) / 2).alias("step")
+    )
     passages = _windows(documents.select(F.col("doc_id").alias("id"), "text"), window, _hash_filter(items))
     matches = (
         passages.alias("d").join(items.alias("b"), F.col("d.window") == F.col("b.window"))
         .select(
-            F.col("d.id").alias("doc_id"), F.col("b.id").alias("item_id"), (F.col("d.position") - F.col("b.position")).alias("shift"),
+            F.col("d.id").alias("doc_id"), F.col("b.id").alias("item_id"), "b.merged", (F.col("d.position") - F.col("b.position")).alias("shift"),
             F.col("b.position").alias("position"), F.arrays_zip(F.col("b.slots").alias("old"), F.col("d.slots").alias("new")).alias("slots"),
         )
     )
-    aligned = ["doc_id", "item_id", "shift"]
-    covered = matches.groupBy(*aligned).agg(F.count_distinct("position").alias("found"))
-    covered = covered.join(item_sizes.withColumnRenamed("id", "item_id"), "item_id").where(F.col("found") >= coverage * F.col("n"))
+    # Passages overlap by half, so shifts up to a step apart meet in one; repeats of an item lie further apart.
+    # An exact shift is a passage of its own, which a differing neighbour cannot spoil.
+    place = F.floor(F.col("shift") / F.col("step"))
+    passages_of = F.array(F.struct(F.lit(0).alias("kind"), F.col("shift").alias("at")), *(F.struct(F.lit(1).alias("kind"), (place + i).alias("at")) for i in (0, 1)))
+    matches = matches.join(item_sizes, ["item_id", "merged"]).withColumn("passage", F.explode(passages_of))
+    aligned = ["doc_id", "item_id", "merged", "passage"]
+    covered = matches.groupBy(*aligned).agg(F.count_distinct("position").alias("found"), F.first("n").alias("n")).where(F.col("found") >= coverage * F.col("n"))
     values = matches.select(*aligned, F.explode("slots").alias("slot")).where("slot.old <> 0").select(*aligned, "slot.old", "slot.new").distinct()
     clashes = values.groupBy(*aligned).agg(
-        (F.count("*") > F.least(F.count_distinct("old"), F.count_distinct("new"))).alias("clash"), F.max(F.col("old") != F.col("new")).alias("reworded")
+        (F.count("*") > F.count_distinct("old")).alias("clash"), F.max(F.col("old") != F.col("new")).alias("reworded")
     )
     same = [covered[c].eqNullSafe(clashes[c]) for c in aligned]
     return (

@@ -31,3 +31,20 @@ def test_reworded_questions_are_found_and_inconsistent_ones_are_not(spark):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id != 8) == [3, 4, 5, 6, 7]
     assert find_leaks(docs, items.where(F.lit(False))).count() == 0
     assert find_leaks(docs.where(F.lit(False)), items).count() == 0
+
+
+def test_longer_values_new_first_names_added_words_and_shared_values_are_found(spark):
+    item = "Anna buys 12 red apples at the market and gives 40 of them to Paul before the old shop closes its doors for the night."
+    texts = [
+        item.replace("12", "1,000"),
+        item.replace("40", "3.5").replace("Paul", "Paul Smith"),
+        item.replace("Anna", "Otto"),
+        item.replace("before the", "just before the"),
+        item.replace("12", "20").replace("40", "20"),
+        "Nobody knows when the river will reach the town, but 12 people wait there with Paul and look at the dark water below.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, "Anna walks to the old mill by the river.")], "item_id long, text string")
+    got = {r.doc_id: r.coverage for r in find_leaks(docs, items).collect()}
+    assert sorted(got) == [0, 1, 2, 3, 4]
+    assert got[0] == got[2] == got[4] == 1
