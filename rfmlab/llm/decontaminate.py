@@ -178,9 +178,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 8, cove
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents that repeat no benchmark item; all columns stay as they are."""
-    leaks = find_leaks(documents, benchmark).select(F.col("doc_id").alias("_leaked")).distinct()
-    return documents.join(leaks, documents.doc_id.eqNullSafe(leaks._leaked), "left_anti")
+    """Documents that repeat no benchmark item; all columns stay as they are.
+
+    Texts are judged by themselves, so ids may be null or repeated.
+    """
+    texts = documents.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = find_leaks(texts, benchmark).select(F.col("doc_id").alias("_leaked")).distinct()
+    return documents.join(leaks, F.xxhash64(documents.text) == leaks._leaked, "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:

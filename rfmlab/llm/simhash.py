@@ -96,6 +96,23 @@ def near_duplicate_documents(documents: DataFrame, shingle_words: int = 4, max_d
     )
 
 
+def one_of_each_group(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+    """Keep one row of each near-duplicate group: the smallest doc_id, rows without one last.
+
+    Rows are told apart by doc_id and text, so ids may be null or repeated.
+    Groups are those of ``near_duplicate_documents``; all columns stay.
+    """
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_key"))
+    marked = materialize(documents.select(order.alias("row"), simhash(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
+    first = marked.groupBy("fingerprint").agg(F.min("row").alias("row"))
+    linked = link_fingerprints(first.select("fingerprint"), max_distance)
+    group = F.coalesce("component", "fingerprint")
+    kept = first.join(linked, first.fingerprint == linked.node, "left").groupBy(group.alias("group")).agg(F.min("row").alias("row")).select("row.*")
+    same = documents.doc_id.eqNullSafe(kept.doc_id) & (F.xxhash64(documents.text) == kept.text_key)
+    rows = documents.join(kept, same, "left_semi").withColumn("_text_key", F.xxhash64("text"))
+    return rows.dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
+
+
 def simhash_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate groups of all documents: four-word shingles, at most four bits apart."""
     return near_duplicate_documents(spark.read.parquet(f"{tables}/documents.parquet"))
