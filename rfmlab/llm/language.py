@@ -73,14 +73,16 @@ def _best(scores: Column, languages: list[str]) -> Column:
 
 
 def with_language(
-    documents: DataFrame, declared: Column, host: Column, min_share: float = 0.01, min_posterior: float = 0.5, trust: float = 40.0, weight: float = 20.0
+    documents: DataFrame, declared: Column, host: Column, min_documents: int = 5, min_posterior: float = 0.5, trust: float = 40.0, weight: float = 20.0
 ) -> DataFrame:
     """Add ``language``, ``posterior`` and ``accepted`` to documents with a ``text``.
 
     ``declared`` is the language a document's markup names, ``host`` where it
     comes from (a host name, or any name of a source).  Languages are those
-    declared by ``min_share`` of all documents that declare one; their trigram
-    frequencies are learned from the documents that declare them.  How reliable
+    declared by ``min_documents`` documents at least; their trigram frequencies
+    are learned from the documents that declare them.  A rarer declaration
+    stands, with a null posterior, if the text fits all learned languages worse
+    than evenly spread trigrams would.  How reliable
     declarations and address suffixes are, and which languages a host carries,
     is counted from the languages that the texts alone suggest; a host's shares
     lean on those of its suffix, and these on those of the corpus, by
@@ -94,8 +96,9 @@ def with_language(
     rows = documents.select(*(c for c in documents.columns if c not in new), F.lower(declared).alias("_declared"), F.lower(host).alias("_host"))
     rows = rows.withColumn("_suffix", F.regexp_extract(F.coalesce("_host", F.lit("")), r"\.([^.]+)$", 1))
     named = rows.where("_declared IS NOT NULL").groupBy("_declared").count()
-    total = named.agg(F.sum("count")).first()[0] or 0
-    languages = sorted(r[0] for r in named.where(F.col("count") >= min_share * total).collect()) if total else []
+    most = named.agg(F.max("count")).first()[0] or 0
+    # A corpus too small for that learns from what it has.
+    languages = sorted(r[0] for r in named.where(F.col("count") >= min(min_documents, most)).collect())
     if not languages:
         return rows.select(*(c for c in rows.columns if not c.startswith("_")), F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("posterior"), F.lit(False).alias("accepted"))
 
@@ -144,9 +147,14 @@ def with_language(
     joined = scored.join(by_host, "_host", "left").join(by_declared, "_declared", "left").withColumn("_logs", logs)
     top = F.array_max("_logs")
     posterior = 1 / F.aggregate(F.transform("_logs", lambda x: F.exp(x - top)), F.lit(0.0), lambda a, x: a + x)
+    found = F.element_at("_text", -1)
+    per_trigram = F.array_max(heard) * (trust + found) / (trust * F.nullif(found, F.lit(0.0)))
+    unlearned = F.coalesce(~F.col("_declared").isin(languages) & (per_trigram < -np.log(_SLOTS).item()), F.lit(False))
     return joined.select(
-        *(c for c in rows.columns if not c.startswith("_")), _best(F.col("_logs"), languages).alias("language"), posterior.alias("posterior"),
-        ((posterior >= min_posterior) & (F.element_at("_text", -1) > 0)).alias("accepted"),
+        *(c for c in rows.columns if not c.startswith("_")),
+        F.when(unlearned, F.col("_declared")).otherwise(_best(F.col("_logs"), languages)).alias("language"),
+        F.when(~unlearned, posterior).alias("posterior"),
+        (unlearned | ((posterior >= min_posterior) & (found > 0))).alias("accepted"),
     )
 
 

@@ -36,3 +36,12 @@ def test_nothing_declared_or_no_rows(spark):
     docs = spark.createDataFrame([(1, "abc", None, None)], "doc_id long, text string, declared string, host string")
     assert [(r.language, r.accepted) for r in run(docs).collect()] == [(None, False)]
     assert run(docs.where("doc_id > 1")).count() == 0
+
+
+def test_rare_languages_are_learned_or_left_as_declared(spark):
+    rng = random.Random(6)
+    rare = lambda syllables: " ".join("".join(rng.choices(syllables, k=3)) for _ in range(30))
+    rows = [(i, text(rng, "aa" if i % 2 else "bb"), "aa" if i % 2 else "bb", None) for i in range(1200)]
+    rows += [(2000 + i, rare(["pyx", "wov", "quj"]), "cc", None) for i in range(6)] + [(3000, rare(["fje", "dzy", "vhö"]), "dd", None)]
+    got = {r.doc_id: r for r in run(spark.createDataFrame(rows, "doc_id long, text string, declared string, host string")).collect()}
+    assert [(got[i].language, got[i].accepted) for i in (*range(2000, 2006), 3000)] == [("cc", True)] * 6 + [("dd", True)]
