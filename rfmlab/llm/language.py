@@ -162,3 +162,13 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Language of all documents, from their text, declared language and source, and whether they are accepted."""
     documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text", "lang", "source")
     return with_language(documents, F.col("lang"), F.col("source")).drop("text", "source")
+
+
+def page_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of all web pages, from their visible text, the language of their html tag and the host in their address."""
+    pages = spark.read.parquet(f"{tables}/pages.parquet")
+    visible = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;", " ")
+    declared = F.regexp_extract("html", r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([a-z]+)""", 1)
+    host = F.regexp_extract("url", r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/:?#]+)", 1)
+    named = pages.select("page_id", "url", visible.alias("text"), F.nullif(declared, F.lit("")).alias("lang"), F.nullif(host, F.lit("")).alias("host"))
+    return with_language(named, F.col("lang"), F.col("host")).drop("text")

@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from rfmlab.llm.language import with_language
+from rfmlab.llm.language import page_languages, with_language
 
 #: Syllables of two invented languages.
 SYLLABLES = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ern", "ung", "ich"]}
@@ -45,3 +45,15 @@ def test_rare_languages_are_learned_or_left_as_declared(spark):
     rows += [(2000 + i, rare(["pyx", "wov", "quj"]), "cc", None) for i in range(6)] + [(3000, rare(["fje", "dzy", "vhö"]), "dd", None)]
     got = {r.doc_id: r for r in run(spark.createDataFrame(rows, "doc_id long, text string, declared string, host string")).collect()}
     assert [(got[i].language, got[i].accepted) for i in (*range(2000, 2006), 3000)] == [("cc", True)] * 6 + [("dd", True)]
+
+
+def test_pages_are_judged_by_markup_and_host_too(spark, tmp_path):
+    rng = random.Random(7)
+    page = lambda language, body: f'<!DOCTYPE html><HTML class="x" lang="{language}-XX"><script>var ka = "<p>";</script><body><p>{body}</p></body></html>'
+    rows = [(i, f"https://h{i % 2}.{'xa' if i % 2 else 'xb'}:80/p?q=1", page(*(("aa", text(rng, "aa")) if i % 2 else ("bb", text(rng, "bb"))))) for i in range(200)]
+    rows += [(1000, "http://new.xa/", "<p>zz</p>"), (1001, "//new.xb/a", "<p>zz</p>"), (1002, None, None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r.page_id: r for r in page_languages(spark, str(tmp_path)).collect()}
+    assert len(got) == len(rows) and (got[3].lang, got[3].host) == ("aa", "h1.xa")
+    assert all(got[i].language == ("aa" if i % 2 else "bb") for i in range(200))
+    assert (got[1000].language, got[1001].language, got[1002].accepted) == ("aa", "bb", False)
