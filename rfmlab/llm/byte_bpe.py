@@ -15,6 +15,7 @@ import os
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -36,7 +37,9 @@ _CLOSED = (FRESH, WHITES, LETTERS, NUMBERS)
 _BLOCK = 256
 #: Characters whose pieces are located at once; a longer text is taken by itself.
 _CHARACTERS = 1 << 20
-_KEPT_PIECES = 400_000
+_KEPT_PIECES = 150_000
+#: Texts that a worker encodes before it passes their tokens on.
+_ROWS = 128
 
 
 def _next_state(state: int, kind: int) -> int:
@@ -231,6 +234,18 @@ def _shipped(spark: SparkSession, ranks: str) -> str:
     return os.path.basename(ranks)
 
 
+def _few(batches: Iterator[pa.Array]) -> Iterator[list]:
+    """The values of all batches, a few at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), _ROWS):
+            yield batch.slice(at, _ROWS).to_pylist()
+
+
+def _lists(parts: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
+    bounds = pa.array(np.cumsum([0, *map(len, parts)]), pa.int32())
+    return pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(parts), kind))
+
+
 def encode(spark: SparkSession, text: Column, ranks: str) -> Column:
     """Token ids and token offsets (in UTF-8 bytes) of a text column, as a struct of arrays.
 
@@ -242,14 +257,10 @@ def encode(spark: SparkSession, text: Column, ranks: str) -> Column:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = _vocabulary(name)
         lengths = np.fromiter(map(len, vocabulary.tokens), np.int64)
-        for texts in batches:
-            parts = [np.array(ids, np.int32) for ids in vocabulary.encode(texts.to_pylist())]
-            bounds = pa.array(np.cumsum([0, *map(len, parts)]), pa.int32())
-            ids = np.concatenate([*parts, np.zeros(0, np.int32)])
-            offsets = np.concatenate([*(np.cumsum(lengths[p]) - lengths[p] for p in parts), np.zeros(0, np.int64)])
-            yield pa.StructArray.from_arrays(
-                [pa.ListArray.from_arrays(bounds, pa.array(ids)), pa.ListArray.from_arrays(bounds, pa.array(offsets))], ["ids", "offsets"]
-            )
+        for texts in _few(batches):
+            ids = [np.array(own, np.int32) for own in vocabulary.encode(texts)]
+            offsets = [np.cumsum(lengths[own]) - lengths[own] for own in ids]
+            yield pa.StructArray.from_arrays([_lists(ids, pa.int32()), _lists(offsets, pa.int64())], ["ids", "offsets"])
 
     return encoded(text)
 
@@ -261,12 +272,33 @@ def decode(spark: SparkSession, ids: Column, ranks: str) -> Column:
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = _vocabulary(name)
-        for lists in batches:
-            yield pa.array([vocabulary.decode(x.as_py()) if x.is_valid else None for x in lists], pa.binary())
+        for lists in _few(batches):
+            yield pa.array([None if own is None else vocabulary.decode(own) for own in lists], pa.binary())
 
     return decoded(ids)
 
 
+def checksums(spark: SparkSession, text: Column, ranks: str) -> Column:
+    """Of a text's token ids: their number, and the SHA-256 of the ids joined by spaces and of the bytes decoded from them.
+
+    Ids and decoded bytes are dropped as soon as they are hashed, so that
+    neither ever fills a worker or travels.
+    """
+    name = _shipped(spark, ranks)
+
+    @F.arrow_udf("struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>")
+    def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary = _vocabulary(name)
+        for texts in _few(batches):
+            rows = [
+                {"n_tokens": len(ids), "ids_sha256": sha256(" ".join(map(str, ids)).encode()).hexdigest(), "decoded_sha256": sha256(vocabulary.decode(ids)).hexdigest()}
+                for ids in vocabulary.encode(texts)
+            ]
+            yield pa.array(rows, pa.struct({"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}))
+
+    return hashed(text)
+
+
 def tokenized_documents(documents: DataFrame, ranks: str) -> DataFrame:
     """Add ``ids`` and ``offsets`` to documents; input columns of these names are replaced."""
     kept = [c for c in documents.columns if c not in ("ids", "offsets")]
@@ -280,9 +312,5 @@ def token_digests(spark: SparkSession, tables: str, vocabulary_folder: str | Non
     The vocabulary folder defaults to the environment variable TOKENIZER_DIR.
     """
     ranks = os.path.join(vocabulary_folder or os.environ["TOKENIZER_DIR"], RANKS)
-    tokens = tokenized_documents(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text"), ranks)
-    return tokens.select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decode(spark, F.col("ids"), ranks), 256).alias("decoded_sha256"),
-    )
+    documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    return documents.select("doc_id", checksums(spark, F.col("text"), ranks).alias("tokens")).select("doc_id", "tokens.*")

@@ -7,7 +7,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from rfmlab.llm.byte_bpe import RANKS, Vocabulary, decode, tokenized_documents
+from rfmlab.llm.byte_bpe import RANKS, Vocabulary, decode, token_digests, tokenized_documents
 
 #: The published split pattern of the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -44,3 +44,13 @@ def test_columns_and_odd_rows(spark, reference):
         for i in range(min(50, len(r.ids))):
             assert data[r.offsets[i] :].startswith(reference.decode_single_token_bytes(r.ids[i]))
     assert tokenized_documents(docs.where("doc_id > 9"), PATH).count() == 0
+
+
+def test_checksums_of_all_documents(spark, sf_small, reference):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf_small}/documents.parquet").collect()}
+    got = token_digests(spark, sf_small).collect()
+    assert len(got) == len(texts)
+    for r in got:
+        ids = reference.encode_ordinary(texts[r.doc_id])
+        assert r.n_tokens == len(ids) and r.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
+        assert r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest()
