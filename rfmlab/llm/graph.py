@@ -51,43 +51,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def link_buckets(
-    members: DataFrame, close: Callable[[DataFrame], DataFrame], may_link: Callable[[Column, Column], Column] = lambda a, b: F.lit(True)
+    nodes: DataFrame, keys: Column, close: Callable[[DataFrame], DataFrame], may_link: Callable[[Column, Column], Column] = lambda a, b: F.lit(True)
 ) -> DataFrame:
     """Components of nodes that share a bucket and pass a check.
 
-    ``members`` has ``key`` and ``node``, each pair once; ``close`` takes pairs
-    (``a``, ``b``) and returns those that truly link.  ``may_link`` is a cheap
-    condition that all linked pairs meet; others never reach ``close``.
-    Returns ``node`` and ``component`` of linked nodes.
+    ``nodes`` has distinct values ``node``, and ``keys`` is the array of each
+    one's buckets; ``close`` takes pairs (``a``, ``b``) and returns those that
+    truly link.  ``may_link`` is a cheap condition that all linked pairs meet;
+    others never reach ``close``.  Returns ``node`` and ``component`` of linked
+    nodes.
 
     Emitting all pairs of a bucket would be quadratic in dense groups.  So each
     member is first checked against its bucket's smallest member, which joins
-    dense groups at linear cost.  Afterwards only pairs from different
-    components can still add anything: those have at least one member outside
-    the bucket's main component, and each such member is checked against the
-    bucket.  No link between different components is missed.
+    dense groups at linear cost.  Afterwards only buckets that hold several
+    components can still add anything, and in them only pairs with at least one
+    member outside the bucket's main component.  No link between different
+    components is missed.
     """
-    bucket = W.partitionBy("key")
-    shared = (
-        members.withColumn("lead", F.min("node").over(bucket))
-        .withColumn("last", F.max("node").over(bucket))
-        .where("lead <> last")
-        .select("key", "node", "lead")
-    )
-    shared = materialize(shared, "buckets")
-    stars = shared.where((F.col("node") != F.col("lead")) & may_link(F.col("lead"), F.col("node"))).select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
-    first = materialize(connected_components(close(stars)), "components")
-
-    placed = shared.join(first, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    main = (
-        placed.groupBy("key", "component").agg(F.count("*").alias("n"))
-        .groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-        .where("parts > 1")
-    )
-    mixed = materialize(placed.join(main, "key"), "mixed")
-    outside = mixed.where("component <> main").select("key", F.col("node").alias("a"), F.col("component").alias("from"))
+    filed = nodes.select("node", F.explode(F.array_distinct(keys)).alias("key"))
+    stars = filed.withColumn("lead", F.min("node").over(W.partitionBy("key"))).where((F.col("node") != F.col("lead")) & may_link(F.col("lead"), F.col("node")))
+    first = materialize(connected_components(close(stars.select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct())), "components")
+
+    placed = materialize(nodes.join(first, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed")
+    members = placed.select("node", "component", F.explode(F.array_distinct(keys)).alias("key"))
+    several = members.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most").select("key")
+    mixed = materialize(members.join(several, "key"), "mixed")
+    main = mixed.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
+    marked = mixed.join(main, "key")
+    outside = marked.where("component <> main").select("key", F.col("node").alias("a"), F.col("component").alias("from"))
     pairs = (
-        outside.join(mixed, "key")
+        outside.join(marked, "key")
         .where((F.col("component") != F.col("from")) & ((F.col("component") == F.col("main")) | (F.col("node") > F.col("a"))) & may_link(F.col("a"), F.col("node")))
         .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
         .distinct()

@@ -72,8 +72,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = 4) -> DataFra
     """
     if not 0 <= max_distance <= 5:
         raise ValueError("two halves with balls of radius one find distances from 0 to 5")
-    members = fingerprints.select(F.col("fingerprint").alias("node"), F.explode(ball_keys("fingerprint")).alias("key"))
-    return link_buckets(members, lambda pairs: pairs.where(bits_apart("a", "b") <= max_distance))
+    nodes = fingerprints.select(F.col("fingerprint").alias("node"))
+    return link_buckets(nodes, ball_keys("node"), lambda pairs: pairs.where(bits_apart("a", "b") <= max_distance))
 
 
 def near_duplicate_documents(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
