@@ -51,15 +51,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def link_buckets(
-    nodes: DataFrame, keys: Column, close: Callable[[DataFrame], DataFrame], may_link: Callable[[Column, Column], Column] = lambda a, b: F.lit(True)
+    nodes: DataFrame, keys: Column, close: Callable[[DataFrame], DataFrame], may_link: Callable[[Column, Column], Column] | None = None
 ) -> DataFrame:
     """Components of nodes that share a bucket and pass a check.
 
     ``nodes`` has distinct values ``node``, and ``keys`` is the array of each
     one's buckets; ``close`` takes pairs (``a``, ``b``) and returns those that
-    truly link.  ``may_link`` is a cheap condition that all linked pairs meet;
-    others never reach ``close``.  Returns ``node`` and ``component`` of linked
-    nodes.
+    truly link.  ``may_link`` is a cheap condition on the column ``facts`` of
+    two nodes that all linked pairs meet; others never reach ``close``.
+    Returns ``node`` and ``component`` of linked nodes.
 
     Emitting all pairs of a bucket would be quadratic in dense groups.  So each
     member is first checked against its bucket's smallest member, which joins
@@ -69,8 +69,14 @@ def link_buckets(
     components is missed.
     """
     filed = nodes.select("node", F.explode(F.array_distinct(keys)).alias("key"))
-    stars = filed.withColumn("lead", F.min("node").over(W.partitionBy("key"))).where((F.col("node") != F.col("lead")) & may_link(F.col("lead"), F.col("node")))
-    first = materialize(connected_components(close(stars.select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct())), "components")
+    stars = (
+        filed.withColumn("lead", F.min("node").over(W.partitionBy("key"))).where("node <> lead")
+        .select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
+    )
+    if may_link:
+        a, b = (nodes.select(F.col("node").alias(side), F.col("facts").alias(f"facts_{side}")) for side in "ab")
+        stars = stars.join(a, "a").join(b, "b").where(may_link(F.col("facts_a"), F.col("facts_b"))).select("a", "b")
+    first = materialize(connected_components(close(stars)), "components")
 
     placed = materialize(nodes.join(first, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed")
     members = placed.select("node", "component", F.explode(F.array_distinct(keys)).alias("key"))
@@ -78,13 +84,14 @@ def link_buckets(
     mixed = materialize(members.join(several, "key"), "mixed")
     main = mixed.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
     marked = mixed.join(main, "key")
-    outside = marked.where("component <> main").select("key", F.col("node").alias("a"), F.col("component").alias("from"))
-    pairs = (
-        outside.join(marked, "key")
-        .where((F.col("component") != F.col("from")) & ((F.col("component") == F.col("main")) | (F.col("node") > F.col("a"))) & may_link(F.col("a"), F.col("node")))
-        .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
-        .distinct()
-    )
+    facts = []
+    if may_link:
+        marked, facts = marked.join(placed.select("node", "facts"), "node"), ["facts"]
+    inner, outer = marked.alias("x"), marked.where("component <> main").select("key", "node", "component", *facts).alias("y")
+    beyond = (F.col("x.component") != F.col("y.component")) & ((F.col("x.component") == F.col("x.main")) | (F.col("x.node") > F.col("y.node")))
+    if may_link:
+        beyond &= may_link(F.col("x.facts"), F.col("y.facts"))
+    pairs = inner.join(outer, (F.col("x.key") == F.col("y.key")) & beyond).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
     rest = close(pairs).select("a", "b")
     return connected_components(first.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(rest))
 
