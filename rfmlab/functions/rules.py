@@ -66,5 +66,5 @@ def line_total(quantity_col: str = "quantity", price_col: str = "unit_price") ->
     return F.col(quantity_col) * F.col(price_col)
 
 
-def month_of(ts_col: str = "invoice_date") -> Column:
-    return F.date_format(F.col(ts_col), "yyyy-MM")
+def month_of(ts_col: str | Column = "invoice_date") -> Column:
+    return F.date_format(ts_col, "yyyy-MM")

@@ -9,6 +9,8 @@ all others and nothing returns to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +25,13 @@ def snapshot_date(clean: DataFrame) -> DataFrame:
     return clean.agg((F.max("invoice_date") + F.expr("INTERVAL 1 DAY")).alias("snapshot"))
 
 
-def customer_purchases(clean: DataFrame) -> DataFrame:
-    """Per customer: last purchase, distinct non-null invoices, spend as a decimal."""
-    per_invoice = clean.groupBy("customer_id", "invoice_no").agg(
+def customer_purchases(clean: DataFrame, part: Sequence[str] = ()) -> DataFrame:
+    """Per customer (and ``part``): last purchase, distinct non-null invoices, spend as a decimal."""
+    per_invoice = clean.groupBy(*part, "customer_id", "invoice_no").agg(
         F.max("invoice_date").alias("last_purchase"),
         F.sum("total_price").alias("spend"),
     )
-    return per_invoice.groupBy("customer_id").agg(
+    return per_invoice.groupBy(*part, "customer_id").agg(
         F.max("last_purchase").alias("last_purchase"),
         F.count("invoice_no").alias("frequency"),
         F.sum("spend").alias("spend"),

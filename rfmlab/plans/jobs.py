@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rfmlab.operators import (
+    baskets,
     cleaning,
     dbscan,
     features,
     gmm,
+    history,
     kmeans,
+    label_runs,
     metrics,
     neighbors,
     pca,
@@ -26,7 +29,8 @@ from rfmlab.operators import (
     ward,
 )
 from rfmlab.plans import base
-from rfmlab.sources import read_invoice_lines
+from rfmlab.sources import read_invoice_lines, read_table
+from rfmlab.sources.tables import INVOICE_COLUMNS
 
 
 def clean_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,8 +102,6 @@ ORDER_COLUMNS = (
 
 
 def table_overview(spark: SparkSession, base_dir: str) -> DataFrame:
-    from rfmlab.sources import read_table
-
     names = ("invoice_lines", "till_events", "line_feed", "cluster_labels")
     return profiling.table_overview({n: read_table(spark, base_dir, n) for n in names})
 
@@ -286,6 +288,38 @@ def segment_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+# Customers and labellings over time ---------------------------------------------
+
+
+def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.cohort_retention(base.clean_lines(spark, base_dir))
+
+
+def customer_rfm_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.rfm_history(base.clean_lines(spark, base_dir))
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.products_bought_together(base.clean_lines(spark, base_dir))
+
+
+def segment_followup_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each published cluster bought at the tills after it was labelled; redelivered events count once."""
+    events = read_table(spark, base_dir, "till_events")
+    first = events.groupBy("event_id").agg(F.min_by(F.struct(*INVOICE_COLUMNS), "received_at").alias("e")).select("e.*")
+    return label_runs.followup_sales(read_table(spark, base_dir, "cluster_labels"), cleaning.clean_transactions(first))
+
+
+def segment_transition_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Moves between the K-Means segments of successive runs; where both label tables hold a customer's run, the current one counts."""
+    current, earlier = (
+        read_table(spark, base_dir, name).where(F.col("algorithm") == KMEANS).select("customer_id", "assigned_at", "cluster").distinct()
+        for name in ("cluster_labels", "label_history")
+    )
+    labels = current.unionByName(earlier.join(current, ["customer_id", "assigned_at"], "left_anti"))
+    return label_runs.segment_transitions(labels, base.clean_lines(spark, base_dir))
+
+
 # Model fits in the scaled feature space -------------------------------------
 
 SWEEP_KS = tuple(range(2, 9))
@@ -438,7 +472,6 @@ def incremental_feed_load(spark: SparkSession, base_dir: str, n_runs: int = 4) -
 
 def combined_customer_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
     from rfmlab.sources import feed, read_line_feed
-    from rfmlab.sources.tables import INVOICE_COLUMNS
 
     feed_rows = feed.typed_rows(feed.parse_lines(read_line_feed(spark, base_dir))).select(*INVOICE_COLUMNS)
     lines = read_invoice_lines(spark, base_dir).select(*INVOICE_COLUMNS).unionByName(feed_rows)

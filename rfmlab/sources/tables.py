@@ -50,6 +50,7 @@ _SCHEMAS = {
     "till_events": TILL_EVENTS_SCHEMA,
     "line_feed": LINE_FEED_SCHEMA,
     "cluster_labels": CLUSTER_LABELS_SCHEMA,
+    "label_history": CLUSTER_LABELS_SCHEMA,
 }
 
 

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("invoice_lines", "till_events", "line_feed", "cluster_labels")
+TABLES = ("invoice_lines", "till_events", "line_feed", "cluster_labels", "label_history")
 
 
 def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
