@@ -30,18 +30,26 @@ def decoded_text(raw: Column) -> Column:
     return F.regexp_replace(F.decode(raw, "ISO-8859-1"), r"\r\z", "")
 
 
+#: A delimiter and its field: text outside quotes, and quoted segments; a quote left open runs to the end.
+FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
+
+
+def split_fields(text: Column) -> Column:
+    """The fields between delimiters that stand outside double-quoted segments."""
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), F.lit(1))
+
+
 def field_count(text: Column) -> Column:
-    """Fields = delimiters outside double-quoted segments, plus one; a quote left open runs to the end."""
-    outside = F.regexp_replace(text, r'"[^"]*("|\z)', "")
-    return F.length(outside) - F.length(F.regexp_replace(outside, ",", "")) + 1
+    return F.size(split_fields(text))
 
 
-def _fields(text: Column) -> Column:
-    schema = ", ".join(f"f{i} STRING" for i in range(N_FIELDS))
-    return F.from_csv(text, schema, {"quote": '"', "escape": '"', "mode": "PERMISSIVE"})
+def unquoted(field: Column) -> Column:
+    """A field's text: one wholly in quotes loses them, and its doubled quotes become single; empty ones are null."""
+    inner = F.replace(F.regexp_replace(field, r'(?s)^"(.*)"$', "$1"), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(field.rlike(r'(?s)^"(?:[^"]|"")*"$'), inner).otherwise(field), F.lit(""))
 
 
-def _date(field: Column) -> Column:
+def parsed_date(field: Column) -> Column:
     parts = [F.regexp_extract(field, DATE_PATTERN, i).try_cast("int") for i in range(1, 6)]
     month, day, year, hour, minute = parts
     return F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
@@ -54,12 +62,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     staged = staged.select(
         "*",
         ((F.col("text") == "") | (F.col("text") == HEADER)).alias("skipped"),
-        field_count(F.col("text")).alias("n_fields"),
-        _fields(F.col("text")).alias("p"),
+        split_fields(F.col("text")).alias("fields"),
     )
+    staged = staged.select("file_name", "line_no", "text", "skipped", F.size("fields").alias("n_fields"), F.struct(*(unquoted(F.get("fields", F.lit(i))).alias(f"f{i}") for i in range(N_FIELDS))).alias("p"))
     q, d, pr, c = (F.col(f"p.f{i}") for i in (3, 4, 5, 6))
     qty = F.when(q.isNull(), F.lit(None).cast("int")).otherwise(F.expr("try_cast(p.f3 AS INT)"))
-    ts = _date(d)
+    ts = parsed_date(d)
     price = F.when(pr.isNull(), F.lit(None).cast("decimal(18,4)")).otherwise(F.expr("try_cast(p.f5 AS DECIMAL(18,4))"))
     cust = F.when(c.isNull(), F.lit(None).cast("bigint")).otherwise(
         F.expr(f"try_cast(regexp_extract(p.f6, '{CUSTOMER_PATTERN}', 1) AS BIGINT)")

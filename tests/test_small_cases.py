@@ -225,3 +225,23 @@ def test_cleaning_filters_are_pushed_into_the_scan(spark, sf_small):
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     pushed = plan[plan.index("PushedFilters") :]
     assert all(f in pushed for f in ("GreaterThan(quantity,0)", "GreaterThan(unit_price,", "IsNotNull(customer_id)", "StringStartsWith(invoice_no,C)"))
+
+
+def test_feed_fields_follow_one_quoting_rule(spark):
+    from rfmlab.sources.feed import parse_lines
+
+    # Made-up feed lines: quotes inside a field, doubled quotes, and far too many commas.
+    lines = [b'1,A,5" NAIL, 6" BOX,2,1/2/2024 1:00,1.5,7.0,UK', b'2,B,"x, ""y""",2,1/2/2024 1:00,1.5,,UK', b',' * 30_000, b',,,,1/2/2024 1:00,,,']
+    rows = spark.createDataFrame([("f", i, bytearray(x)) for i, x in enumerate(lines)], "file_name string, line_no long, raw binary")
+    got = parse_lines(rows).orderBy("line_no").collect()
+    assert [r.reason for r in got] == [None, None, "field_count", None]
+    assert [r.description for r in got] == ['5" NAIL, 6" BOX', 'x, "y"', None, None] and got[3].invoice_no is None
+
+
+def test_large_baskets_are_cut_without_loss(spark):
+    from rfmlab.operators.baskets import products_bought_together
+
+    rows = [(str(i), f"p{j}") for i in range(6) for j in range(0, 40, i + 1)] + [("0", "p1"), (None, "p2")]
+    clean = spark.createDataFrame(rows, "invoice_no string, stock_code string")
+    got, cut = (sorted(map(tuple, products_bought_together(clean, n).collect())) for n in (200, 3))
+    assert got == cut and len(got) == 40 * 39 // 2
