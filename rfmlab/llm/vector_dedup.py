@@ -14,11 +14,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmlab.llm.graph import connected_components
+from rfmlab.llm.graph import link_buckets
 from rfmlab.llm.simhash import ball_keys
 from rfmlab.session import materialize
 
 BITS = 64
+#: Codes from as many rotations; a pair that one misses, another finds.
+CODES = 2
+#: Vectors of one group that are compared at once to count links.
+_BLOCK = 2048
 
 
 def learn_codes(sample: np.ndarray, rounds: int = 30, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
@@ -41,39 +45,56 @@ def learn_codes(sample: np.ndarray, rounds: int = 30, seed: int = 7) -> tuple[np
     return centre, np.concatenate(parts, axis=1)[:, :BITS]
 
 
-def binary_codes(vectors: Column, centre: np.ndarray, projection: np.ndarray) -> Column:
-    """Codes (BIGINT) of vectors of the learned length."""
+def _matrix(vectors: pd.Series) -> np.ndarray:
+    """Unit vectors of one length, in double precision."""
+    rows = np.stack(vectors.to_list()).astype(np.float64)
+    # Scaled by the largest component first, so that no square overflows.
+    rows /= np.abs(rows).max(axis=1, keepdims=True)
+    return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
-    @F.pandas_udf("long")
+
+def binary_codes(vectors: Column, sample: pd.Series) -> Column:
+    """Codes (arrays of BIGINT) of vectors, learned for each length of which the sample has many; others get random ones."""
+    learned = {n: [learn_codes(_matrix(own), seed=seed) for seed in range(CODES)] for n, own in sample.groupby(sample.map(len)) if len(own) > 4 * n}
+
+    def codes_of(length: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        return learned.get(length) or [(np.zeros(length), np.random.default_rng(seed).standard_normal((length, BITS))) for seed in range(CODES)]
+
+    @F.pandas_udf("array<long>")
     def coded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            rows = np.stack(batch.to_list()).astype(np.float64) if len(batch) else np.zeros((0, len(centre)))
-            rows /= np.linalg.norm(rows, axis=1, keepdims=True)
-            bits = (rows - centre) @ projection > 0
-            yield pd.Series(np.packbits(bits, axis=1, bitorder="little").view(np.int64).reshape(-1))
+            out = pd.Series(index=batch.index, dtype=object)
+            for length, own in batch.groupby(batch.map(len)):
+                bits = [np.packbits((_matrix(own) - centre) @ projection > 0, axis=1, bitorder="little").view(np.int64) for centre, projection in codes_of(length)]
+                out.loc[own.index] = pd.Series(list(np.concatenate(bits, axis=1)), index=own.index)
+            yield out
 
     return coded(vectors)
 
 
-def candidate_pairs(codes: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of nodes with equal label whose codes differ in two bits at most in one half, each pair once.
+def count_links(groups: DataFrame, min_cosine: float) -> DataFrame:
+    """How many vectors link with each ``node`` within its ``component``.
 
-    Codes that share a key of their balls are that close.  They share several,
-    so a pair counts only at the larger of two common keys, or at the half
-    itself if that is equal, and in the second half only if the first is far.
+    ``groups`` also has ``embedding`` and ``n``, how often that vector occurs.
+    Large components are cut into blocks, and each two blocks are compared in a
+    task of their own; only counts leave it.
     """
-    keyed = codes.select("node", "label", "code", F.explode(ball_keys("code")).alias("key"))
-    x, y = keyed.alias("x"), keyed.alias("y")
-    differ = F.col("x.code").bitwiseXOR(F.col("y.code"))
-    low, high = differ.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(differ, 32)
-    second = F.col("x.key") >= (1 << 32)
-    half = F.when(second, high).otherwise(low)
-    own = F.when(second, F.shiftrightunsigned("x.code", 32).bitwiseOR(F.lit(1 << 32))).otherwise(F.col("x.code").bitwiseAND(F.lit(0xFFFFFFFF)))
-    first_common = F.when(half == 0, F.col("x.key") == own).otherwise(F.col("x.key") > F.col("x.key").bitwiseXOR(half))
-    return x.join(
-        y, (F.col("x.key") == F.col("y.key")) & (F.col("x.label") == F.col("y.label")) & (F.col("x.node") < F.col("y.node"))
-        & first_common & (~second | (F.bit_count(low) > 2))
-    ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks")).where("blocks > 0")
+    placed = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node", "embedding"), "blocks").cast("int"))
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+
+    def counted(rows: pd.DataFrame) -> pd.DataFrame:
+        first, low, high = rows["block"].to_numpy(), rows["low"].iat[0], rows["high"].iat[0]
+        own, others = np.flatnonzero(first == low), np.flatnonzero(first == high)
+        points, copies = _matrix(rows["embedding"]), rows["n"].to_numpy()
+        links = points[own] @ points[others].T >= min_cosine
+        if low == high:
+            np.fill_diagonal(links, False)
+            return pd.DataFrame({"node": rows["node"], "others": links @ copies})
+        return pd.DataFrame({"node": rows["node"].to_numpy()[np.concatenate([own, others])], "others": np.concatenate([links @ copies[others], links.T @ copies[own]])})
+
+    pairs = met.select("component", "node", "embedding", "n", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return pairs.groupBy("component", "low", "high").applyInPandas(counted, "node long, others long").groupBy("node").agg(F.sum("others").alias("others"))
 
 
 def _dot(a: Column, b: Column) -> Column:
@@ -83,12 +104,15 @@ def _dot(a: Column, b: Column) -> Column:
 def link_vectors(vectors: DataFrame, min_cosine: float = 0.98, sample: int = 20_000) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``min_cosine``.
 
-    Takes ``vec_id``, ``embedding`` and ``label``; returns ``vec_id``,
-    ``n_links``, ``component_id`` (the smallest reachable vec_id) and ``kept``
-    for every row.  Equal vectors are compared once.  Codes are learned from at
-    most ``sample`` distinct vectors, and all are indexed.  Rows link with
+    Takes ``vec_id``, ``embedding`` and ``label``; other columns are ignored.
+    Returns ``vec_id``, ``n_links``, ``component_id`` (the smallest reachable
+    vec_id) and ``kept`` for every row.  Equal vectors are compared once.  Codes
+    are learned from at most ``sample`` distinct vectors, and all are indexed.
+    Codes lead to groups, in which all pairs are then compared, so that a link is
+    missed only where no path of other links leads around it.  Rows link with
     nothing if the label or vector is null, or the vector has a null or
-    non-finite component, only zeros, or not the most frequent length.
+    non-finite component or only zeros; vectors of different lengths never link.
+    An empty table gives an empty result.
     """
     values = F.col("embedding")
     sound = F.col("label").isNotNull() & F.coalesce(F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False)) & F.exists(values, lambda x: x != 0)
@@ -97,24 +121,24 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.98, sample: int = 20_
         rows.where("node IS NOT NULL").groupBy("node").agg(F.first("embedding").alias("embedding"), F.first("label").alias("label"), F.count("*").alias("n"), F.min("vec_id").alias("lowest")),
         "vectors",
     )
-    length = distinct.groupBy(F.size("embedding").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    distinct = distinct.where(F.size("embedding") == (length.d if length else 0))
     some = distinct.orderBy("node").limit(sample).select("embedding").toPandas()["embedding"]
-    if len(some) < 2:
-        pairs = distinct.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    else:
-        learned = np.stack(some.to_list()).astype(np.float64)
-        codes = materialize(distinct.select("node", "label", binary_codes(values, *learn_codes(learned / np.linalg.norm(learned, axis=1, keepdims=True))).alias("code")), "codes")
-        pairs = candidate_pairs(codes)
-    known = distinct.select("node", "embedding", F.sqrt(_dot(values, values)).alias("norm"), "n")
-    a, b = (known.select(*(F.col(c).alias(f"{c}_{side}") for c in known.columns)) for side in "ab")
-    links = materialize(
-        pairs.join(a, F.col("a") == F.col("node_a")).join(b, F.col("b") == F.col("node_b"))
-        .where(_dot(F.col("embedding_a"), F.col("embedding_b")) / (F.col("norm_a") * F.col("norm_b")) >= min_cosine)
-        .select("a", "b", "n_a", "n_b"), "vector-links"
-    )
-    degree = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("n_b").alias("n")), F.struct(F.col("b").alias("node"), F.col("n_a").alias("n")))).alias("e")).groupBy("e.node").agg(F.sum("e.n").alias("others"))
-    placed = distinct.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    codes = materialize(distinct.select("node", F.xxhash64("label", F.size(values)).alias("kind"), binary_codes(values, some).alias("codes")), "codes")
+    codes = codes.select("node", "kind", *(F.col("codes")[i].alias(f"code{i}") for i in range(CODES)))
+
+    def filed(i: int) -> Column:
+        return F.transform(ball_keys(f"code{i}"), lambda key: F.xxhash64("kind", F.lit(i), key))
+
+    keys = F.concat(*map(filed, range(CODES)))
+    known = distinct.select("node", "embedding", F.sqrt(_dot(values, values)).alias("norm"))
+    a, b = (known.select(F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("embedding", "norm"))) for side in "ab")
+
+    def close(pairs: DataFrame) -> DataFrame:
+        cosine = _dot(F.col("embedding_a"), F.col("embedding_b")) / (F.col("norm_a") * F.col("norm_b"))
+        return pairs.join(a, "a").join(b, "b").where(F.size("embedding_a") == F.size("embedding_b")).where(cosine >= min_cosine).select("a", "b")
+
+    components = materialize(link_buckets(codes, keys, close), "vector-groups")
+    degree = count_links(distinct.join(components, "node").select("component", "node", "embedding", "n"), min_cosine)
+    placed = distinct.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = placed.groupBy("component").agg(F.min("lowest").alias("component_id"))
     facts = placed.join(lowest, "component").join(degree, "node", "left").select("node", (F.coalesce("others", F.lit(0)) + F.col("n") - 1).alias("n_links"), "component_id")
     return rows.select("vec_id", "node").join(facts, "node", "left").select(

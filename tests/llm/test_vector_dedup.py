@@ -24,6 +24,20 @@ def test_links_reach_high_recall_and_are_all_true(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
 
 
+def test_pairs_at_the_threshold_are_found(spark):
+    rng = np.random.default_rng(9)
+    first = rng.standard_normal((1500, 64))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    side = rng.standard_normal(first.shape)
+    side -= (side * first).sum(axis=1, keepdims=True) * first
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+    second = 0.9801 * first + (1 - 0.9801**2) ** 0.5 * side
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(np.concatenate([first, second]))] + [(i, [float(i), 1.0, 0.5], 1) for i in (10_000, 10_001)]
+    got = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert got.where("vec_id < 3000 AND n_links = 1").count() >= 0.97 * 3000
+    assert got.where("vec_id >= 10000 AND n_links = 1 AND component_id = 10000").count() == 2
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 2.0], 0), (2, [1.0, 2.0], 0), (3, [2.0, 4.0], 0), (4, [1.0, 2.0], 1), (5, [1.0, 2.0], None), (6, None, 0), (7, [0.0, 0.0], 0), (8, [0.0, 0.0], 0)]
