@@ -13,7 +13,8 @@ from rfmlab.session import materialize
 _SIGN = -(1 << 63)
 #: Bits of the 128-bit sort key told apart after each round of counting.
 _ROUNDS = (16, 24, 32, 40, 48, 56, 64, 80, 88, 96, 104, 112, 120, 128)
-_ROWS_PER_BIN = 50_000
+#: Rows and bytes that are numbered together in one task.
+_ROWS_PER_BIN, _BYTES_PER_BIN = 50_000, 1 << 26
 
 
 def _prefix(bits: int) -> list[Column]:
@@ -30,13 +31,14 @@ def _joined(p1: int, p2: int, bits: int) -> int:
     return p1 & mask if bits <= 64 else (p1 & mask) << (bits - 64) | (p2 & mask)
 
 
-def find_splitters(keys: DataFrame, shards: int, tolerance: float = 0.001) -> list[int]:
+def find_splitters(keys: DataFrame, shards: int, tolerance: float = 0.001, group_tolerance: float = 0.1) -> list[int]:
     """Key boundaries that cut ``keys`` (``k1``, ``k2``, ``size``) into parts of nearly equal size.
 
     Each round counts the exact bytes between candidate boundaries, in Spark.
     A boundary is settled once the bytes between its two nearest candidates are
-    below ``tolerance`` of a shard, or belong to one row; the next round looks
-    only between those of unsettled boundaries.  At most 65,536 counts per
+    below ``tolerance`` of a shard, or belong to one row, or are a group of equal
+    ``k1`` below ``group_tolerance`` of a shard; the next round looks only
+    between those of unsettled boundaries.  At most 65,536 counts per
     round reach the driver for the first cut and 256 or, at the step to the
     second half of the key, 65,536 per unsettled boundary afterwards.
     """
@@ -66,7 +68,7 @@ def find_splitters(keys: DataFrame, shards: int, tolerance: float = 0.001) -> li
                 if before and cell >> (bits - before) != parent:
                     continue
                 if below + size >= goal:
-                    if n == 1 or size <= tolerance * total / shards or bits == 128:
+                    if n == 1 or size <= (group_tolerance if bits == 64 else tolerance) * total / shards or bits == 128:
                         nearer_end = goal - below > size / 2
                         found[i] = (cell + nearer_end) << (128 - bits)
                     else:
@@ -100,10 +102,11 @@ def shard_evenly(documents: DataFrame, shards: int, overhead: int = 16, toleranc
 
     A row weighs the UTF-8 bytes of ``text`` plus ``overhead``; a null text has
     no bytes.  Rows are ordered by a hash of their text and then of their
-    doc_id, so equal texts share a shard unless a boundary has to cut a group
-    that is too large for the tolerance.  Returns all columns plus ``size``,
+    doc_id, so equal texts share a shard unless together they fill more than a
+    tenth of one and a boundary falls among them.  Returns all columns plus ``size``,
     ``shard`` (from 0) and ``slot`` (from 0 without gaps within the shard);
-    input columns of those names are replaced.  Texts move between machines
+    input columns of those names are replaced.  Null ids and repeated rows are
+    placed like any others; an empty table stays empty.  Texts move between machines
     once.  Shards may stay empty if there are fewer rows than shards.
     """
     if shards < 1:
@@ -116,7 +119,8 @@ def shard_evenly(documents: DataFrame, shards: int, overhead: int = 16, toleranc
     )
     keys = materialize(keyed.select("k1", "k2", "size"), "shard-keys")
     splitters = find_splitters(keys, shards, tolerance)
-    bins = 1 + keys.count() // (shards * _ROWS_PER_BIN)
+    rows, held = keys.agg(F.count("*"), F.sum("size")).first()
+    bins = 1 + max(rows // (shards * _ROWS_PER_BIN), (held or 0) // (shards * _BYTES_PER_BIN))
 
     place = [_shard_of(splitters).alias("shard"), F.pmod(F.xxhash64("k2"), F.lit(bins)).alias("bin")]
     earlier = W.partitionBy("shard").orderBy("bin").rowsBetween(W.unboundedPreceding, -1)

@@ -35,6 +35,15 @@ def test_small_groups_of_equal_texts_stay_together(spark):
     assert sum(len(s) > 1 for s in shards.values()) == 0
 
 
+def test_large_texts_that_are_equal_stay_together(spark):
+    rows = [(i, f"text {i // 2} " * 500) for i in range(400)]
+    shards, sizes = defaultdict(set), Counter()
+    for r in placed(spark.createDataFrame(rows, "doc_id long, text string"), 8):
+        shards[r.text].add(r.shard)
+        sizes[r.shard] += r["size"]
+    assert max(map(len, shards.values())) == 1 and max(sizes.values()) < 1.1 * sum(sizes.values()) / 8
+
+
 def test_odd_rows(spark):
     rows = [(None, None, 1), (1, "", 2), (1, "", 2), (1, "", 2), (2, "x" * 3_000_000, 3), (None, None, 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, slot int")
