@@ -19,8 +19,6 @@ from rfmlab.session import materialize
 RULES = [
     ("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("net", "/fr/", "block"),
 ]
-#: Query parameters that only track visitors.
-TRACKING = r"(?i)(^|&)(utm_\w+|ref|fbclid|gclid|msclkid)=[^&]*"
 
 
 def url_host(url: Column) -> Column:
@@ -34,13 +32,6 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), "://[^/?#]*([^?#]*)", 1)
 
 
-def redirect_target(url: Column) -> Column:
-    """Where sites commonly redirect an address to: https, no ``www.`` or ``m.``, no tracking, fragment or closing slash."""
-    query = F.regexp_replace(F.regexp_replace(F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1), TRACKING, ""), "^&", "")
-    path = F.regexp_replace(url_path(url), r"(/index\.html?|/)$", "")
-    return F.concat(F.lit("https://"), F.regexp_replace(url_host(url), r"^(www|m)\.", ""), path, F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))
-
-
 def _declared(html: Column, tag: str, link: str) -> Column:
     """The address in the first tag that fits, or null."""
     found = F.regexp_extract(F.regexp_extract(html, tag, 0), link, 1)
@@ -58,13 +49,13 @@ def _absolute(link: Column, url: Column) -> Column:
 
 
 def same_page_links(pages: DataFrame) -> DataFrame:
-    """Pairs of addresses (``a``, ``b``) that stand for one page, from ``url`` and ``html``."""
+    """Pairs of addresses (``a``, ``b``) that stand for one page, as its canonical link or refresh tag says."""
     canonical = _declared(F.col("html"), r"(?is)<link\s[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>", r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)")
     refresh = _declared(F.col("html"), r"(?is)<meta\s[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>", r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)")
-    linked = pages.where(F.contains("url", F.lit("://"))).select(
-        F.col("url").alias("a"), F.explode(F.array(_absolute(canonical, F.col("url")), _absolute(refresh, F.col("url")), F.col("url"))).alias("b")
-    ).where("b IS NOT NULL").distinct()
-    return linked.where("a <> b").unionByName(linked.select(F.col("b").alias("a"), redirect_target(F.col("b")).alias("b"))).distinct()
+    # What follows a hash sign is a place within the page.
+    page = F.substring_index(F.col("url"), "#", 1)
+    links = F.transform(F.array(_absolute(canonical, F.col("url")), _absolute(refresh, F.col("url")), page), lambda link: F.substring_index(link, "#", 1))
+    return pages.where(F.contains("url", F.lit("://"))).select(F.col("url").alias("a"), F.explode(links).alias("b")).where("a <> b").distinct()
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -89,7 +80,9 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     ``b``.  The longest rule that fits an address decides.  An address without
     a rule is blocked if a rule blocks any address of the same page, and
     allowed otherwise.  A null address, or one without ``://``, has no host,
-    path or rule and is allowed.  Returns ``page_id``, ``host``, ``path``,
+    path or rule and is allowed.  Only stated links count: addresses that merely
+    look alike are different pages.  Other columns of ``pages`` are ignored,
+    repeated rows stay, and an empty table gives an empty result.  Returns ``page_id``, ``host``, ``path``,
     ``rule`` and ``verdict``, one row for each row of ``pages``.
     """
     links = same_page_links(pages)

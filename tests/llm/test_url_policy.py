@@ -28,11 +28,11 @@ def test_rules_and_blocks_that_aliases_inherit(spark):
     rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
     got = judge_pages(table, rules).collect()
     assert len(got) == len(rows)
-    inherited = {4, 5, 6, None}
+    inherited = {4, 6, None}  # 5 merely looks like 4
     for r in got:
         url = pages[4 if r.page_id is None else r.page_id][0]
         host, path, rule, verdict = brute(url)
         assert (r.host, r.path, r.rule, r.verdict) == (host, path, rule, verdict or ("block" if r.page_id in inherited else "allow")), url
     more = spark.createDataFrame([("https://free.org/c", "https://q.net/fr/"), (None, "x")], "a string, b string")
-    assert {r.page_id for r in judge_pages(table, rules, more).where("verdict = 'block' AND rule IS NULL").collect()} == inherited | {7, 9}
+    assert {r.page_id for r in judge_pages(table, rules, more).where("verdict = 'block' AND rule IS NULL").collect()} == inherited | {7}
     assert judge_pages(table.where(F.lit(False)), rules).count() == 0
