@@ -11,13 +11,13 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rfmlab.llm.mapped import mounted_folder
 from rfmlab.llm.words import LOWER, SPACE, blocks, hash_spans, spans
 from rfmlab.session import materialize, scratch_path
 
@@ -194,9 +194,7 @@ def train(texts: DataFrame, parts: int | None = None, folder: str | None = None)
     default it is a new one below ``spark.checkpoint.dir``.
     """
     spark = texts.sparkSession
-    if urlparse(folder := folder or scratch_path(spark, "kneser-ney")).scheme not in ("", "file"):
-        raise ValueError(f"workers map the model into memory, so {folder} must be a mounted folder")
-    folder = urlparse(folder).path
+    folder = mounted_folder(spark, folder or scratch_path(spark, "kneser-ney"))
     part_bits = (max(16, parts or texts.rdd.getNumPartitions()) - 1).bit_length()
     texts = texts.select("text")
 
@@ -240,7 +238,7 @@ def train(texts: DataFrame, parts: int | None = None, folder: str | None = None)
         for part, own in _by_part(rows):
             keys, counts = _merged(own)
             _save(folder, "pairs", part, keys)
-            _save(folder, "pair_counts", part, np.minimum(counts, (1 << 32) - 1).astype(np.uint32))
+            _save(folder, "pair_counts", part, counts.astype(np.min_scalar_type(counts.max(initial=0))))
             first = (keys >> _U32).astype(np.int64) - starts[part]
             n = int(starts[part + 1] - starts[part])
             followers = np.stack([
