@@ -245,3 +245,11 @@ def test_large_baskets_are_cut_without_loss(spark):
     clean = spark.createDataFrame(rows, "invoice_no string, stock_code string")
     got, cut = (sorted(map(tuple, products_bought_together(clean, n).collect())) for n in (200, 3))
     assert got == cut and len(got) == 40 * 39 // 2
+
+
+def test_columns_without_values_have_a_row(spark):
+    from rfmlab.operators.profiling import boxplot_stats, describe_categorical
+
+    table = spark.createDataFrame([("x", None, 1.0, None), ("x", None, 1.0, None)], "a string, b string, c double, d double")
+    assert sorted(map(tuple, describe_categorical(table, ["a", "b"]).collect())) == [("a", 2, 1, "x", 2), ("b", 0, 0, None, None)]
+    assert sorted(map(tuple, boxplot_stats(table, ["c", "d"]).collect())) == [("c", 1.0, 1.0, 1.0, 1.0, 1.0, 0), ("d", None, None, None, None, None, 0)]
