@@ -1,4 +1,4 @@
-"""Numeric helpers: rounding and exact or approximate quartiles."""
+"""Numeric helpers: rounding and approximate quartiles."""
 
 from __future__ import annotations
 
@@ -17,15 +17,7 @@ def round_half_even(c: Column | str, digits: int) -> Column:
     return F.rint(c.cast("double") * F.lit(scale)) / F.lit(scale)
 
 
-def quartiles(c: Column | str, exact: bool = True, accuracy: int = 10000) -> Column:
-    """Array of q1, median, q3.
-
-    Exact: linear interpolation between order statistics at p*(n-1)
-    (``percentile``).  Approximate: ``percentile_approx`` whose rank error
-    is at most n/accuracy, for tables too large for an exact buffer.
-    """
+def approximate_quartiles(c: Column | str, accuracy: int = 10000) -> Column:
+    """Array of q1, median, q3 whose rank error is at most n/accuracy."""
     c = F.col(c) if isinstance(c, str) else c
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    if exact:
-        return F.percentile(c.cast("double"), probs)
-    return F.percentile_approx(c.cast("double"), probs, accuracy)
+    return F.percentile_approx(c.cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), accuracy)

@@ -1,8 +1,8 @@
 """Feature transforms of the RFM table.
 
 log1p on frequency and monetary, a robust scaler (median and IQR), min-max
-normalisation and a repeatable seeded sample.  Fitted parameters are
-single-row aggregates, applied as scalar subqueries so the customer table is
+normalisation and a repeatable seeded sample.  Fitted parameters are a few
+figures per feature, applied as scalar subqueries so the customer table is
 never collected or joined to all rows.
 """
 
@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rfmlab.functions.numeric import quartiles
+from rfmlab.functions.numeric import approximate_quartiles
+from rfmlab.operators.selection import exact_quantiles
 
 FEATURES = ("recency", "frequency", "monetary")
 
@@ -34,21 +35,16 @@ def log_transform(rfm: DataFrame, cols: Sequence[str] = ("frequency", "monetary"
 def robust_scaler_fit(
     df: DataFrame, cols: Sequence[str] = FEATURES, exact: bool = True, accuracy: int = 10000
 ) -> DataFrame:
-    """One row per feature: q1, median, q3 and iqr (1 when q3 == q1)."""
-    q = df.agg(*[quartiles(c, exact, accuracy).alias(c) for c in cols])
-    stacked = q.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("q")) for c in cols])
-        ).alias("s")
-    )
-    q1 = F.col("s.q")[0]
-    q3 = F.col("s.q")[2]
-    return stacked.select(
-        F.col("s.feature").alias("feature"),
-        q1.alias("q1"),
-        F.col("s.q")[1].alias("median"),
-        q3.alias("q3"),
-        F.when(q3 - q1 == 0, F.lit(1.0)).otherwise(q3 - q1).alias("iqr"),
+    """One row per feature: q1, median, q3 and iqr (1 when q3 == q1).
+
+    Exact quartiles are selected in a few passes over ``df``; approximate ones
+    take a single pass and err by at most n/accuracy ranks.
+    """
+    found = exact_quantiles(df, cols) if exact else df.agg(*[approximate_quartiles(c, accuracy).alias(c) for c in cols]).first().asDict()
+    rows = [(c, *(found[c] or [None] * 3)) for c in cols]
+    spread = F.col("q3") - F.col("q1")
+    return df.sparkSession.createDataFrame(rows, "feature STRING, q1 DOUBLE, median DOUBLE, q3 DOUBLE").withColumn(
+        "iqr", F.when(spread == 0, F.lit(1.0)).otherwise(spread)
     )
 
 
