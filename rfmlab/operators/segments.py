@@ -3,8 +3,7 @@
 A labelling is a table (algorithm, customer_id, cluster).  Profiles are one
 grouped aggregate per (algorithm, cluster); the naming windows run over the
 profile rows (one per cluster), never over customers.  Joins of the
-customer table with per-cluster tables are equi-joins on the cluster key,
-which the optimizer broadcasts when the cluster table is small.
+customer table with per-cluster tables spread each cluster over many tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rfmlab.functions.numeric import round_half_even
+from rfmlab.functions.skew import join_hot_keys
 
 FEATURES = ("recency", "frequency", "monetary")
 NOISE = -1
@@ -83,10 +83,8 @@ def segment_customers(rfm: DataFrame, labels: DataFrame, profile: DataFrame) ->
     (null for noise or no label)."""
     lab = labels.select("customer_id", "cluster")
     seg = profile.select("cluster", "segment")
-    return (
-        rfm.join(lab, "customer_id", "left")
-        .join(seg, "cluster", "left")
-        .select("customer_id", "recency", "frequency", "monetary", F.col("cluster").cast("int"), "segment")
+    return join_hot_keys(rfm.join(lab, "customer_id", "left"), seg, ["cluster"], "left").select(
+        "customer_id", "recency", "frequency", "monetary", F.col("cluster").cast("int"), "segment"
     )
 
 

@@ -29,7 +29,9 @@ from rfmlab.operators import (
     ward,
 )
 from rfmlab.plans import base
+from rfmlab.session import materialize, scratch_path
 from rfmlab.sources import read_invoice_lines, read_table
+from rfmlab.sources.csv_io import csv_scan, csv_sink
 from rfmlab.sources.tables import INVOICE_COLUMNS
 
 
@@ -156,8 +158,6 @@ def _labelled_points(spark: SparkSession, base_dir: str) -> DataFrame:
     Written once as a table: every metric reads it, and the scaled features
     behind it cost a full pass over the export.
     """
-    from rfmlab.session import materialize
-
     return materialize(
         base.distinct_labels(spark, base_dir).join(base.scaled_features(spark, base_dir), "customer_id"), "labelled"
     )
@@ -189,10 +189,8 @@ def noise_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def compare_algorithms(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """The comparison table, also written as one CSV file with a header."""
-    from rfmlab.session import scratch_path
-    from rfmlab.sources.csv_io import csv_sink
-
-    comparison = metrics.compare_algorithms(_labelled_points(spark, base_dir))
+    comparison = materialize(metrics.compare_algorithms(_labelled_points(spark, base_dir)), "comparison")
+    comparison = comparison.orderBy(F.desc("silhouette"), "algorithm")
     csv_sink(comparison, out_path or scratch_path(spark, "algorithm-comparison"), single_file=True)
     return comparison
 
@@ -212,9 +210,10 @@ def label_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
 KMEANS = "K-Means"
 
 
-def _kmeans_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
+def _kmeans_rfm(spark: SparkSession, base_dir: str, customers: DataFrame | None = None) -> DataFrame:
+    """Customers with a K-Means label; their RFM as ``customers`` spares a second aggregation of the export."""
     labels = base.distinct_labels(spark, base_dir, KMEANS).select("customer_id", "cluster")
-    return labels.join(base.customer_rfm(spark, base_dir), "customer_id")
+    return labels.join(base.customer_rfm(spark, base_dir) if customers is None else customers, "customer_id")
 
 
 def _profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -223,10 +222,7 @@ def _profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cluster_profile(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Profile of the published K-Means segments, also written as one CSV file."""
-    from rfmlab.session import scratch_path
-    from rfmlab.sources.csv_io import csv_sink
-
-    profile = _profile(spark, base_dir)
+    profile = materialize(_profile(spark, base_dir), "profile").orderBy(F.desc("monetary"), "cluster")
     csv_sink(profile, out_path or scratch_path(spark, "cluster-profile"), single_file=True)
     return profile
 
@@ -237,22 +233,20 @@ def cluster_profile_all_algorithms(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def _segment_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    labels = base.distinct_labels(spark, base_dir, KMEANS)
-    return segments.segment_customers(base.customer_rfm(spark, base_dir), labels, _profile(spark, base_dir))
+    labels, customers = base.distinct_labels(spark, base_dir, KMEANS), base.customer_rfm(spark, base_dir)
+    return segments.segment_customers(customers, labels, segments.cluster_profile(_kmeans_rfm(spark, base_dir, customers)))
 
 
 def segment_customers(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Labelled customers, also written as CSV with a header."""
-    from rfmlab.session import scratch_path
-    from rfmlab.sources.csv_io import csv_sink
-
-    labelled = _segment_customers(spark, base_dir)
+    labelled = materialize(_segment_customers(spark, base_dir), "segment-customers")
     csv_sink(labelled, out_path or scratch_path(spark, "segment-customers"))
     return labelled
 
 
 def snake_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return segments.snake_profile(_kmeans_rfm(spark, base_dir), _profile(spark, base_dir))
+    labelled = materialize(_kmeans_rfm(spark, base_dir), "labelled-rfm")
+    return segments.snake_profile(labelled, segments.cluster_profile(labelled))
 
 
 def profile_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -340,13 +334,14 @@ def kmeans_centres(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def kmeans_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inertia and silhouette for each k; beyond 10,000 customers the silhouette is that of a sample."""
     points = base.fitted_features(spark, base_dir)
     models = kmeans.fit_kmeans(points, SWEEP_KS, n_init=10, seed=42, max_iter=300)
     labelled = None
     for k in SWEEP_KS:
         lab = kmeans.assign(points, models[k]).withColumn("algorithm", F.lit(str(k)))
         labelled = lab if labelled is None else labelled.unionByName(lab)
-    sil = metrics.silhouette(labelled.join(points, "customer_id"))
+    sil = metrics.silhouette_sampled(materialize(labelled.join(points, "customer_id"), "sweep"))
     fits = spark.createDataFrame([(str(k), k, float(models[k].inertia)) for k in SWEEP_KS], "algorithm STRING, k INT, inertia DOUBLE")
     return fits.join(sil, "algorithm", "left").select("k", "inertia", "silhouette").orderBy("k")
 
@@ -442,7 +437,6 @@ def ward_merge_tree(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_invoice_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    from rfmlab.session import scratch_path
     from rfmlab.sources import feed, read_line_feed
 
     out = scratch_path(spark, "feed-ingest")
@@ -458,7 +452,6 @@ def feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def incremental_feed_load(spark: SparkSession, base_dir: str, n_runs: int = 4) -> DataFrame:
     """Load the feed in delivery order over ``n_runs`` runs, each taking only new files."""
-    from rfmlab.session import scratch_path
     from rfmlab.sources import read_line_feed
     from rfmlab.streaming import feed_loader
 
@@ -481,7 +474,6 @@ def combined_customer_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
 def upsert_customer_labels(spark: SparkSession, base_dir: str, run_time: str = "2025-03-01 02:00:00") -> DataFrame:
     """Merge a fresh DBSCAN labelling into a published copy of the label table."""
     from rfmlab.operators import labels
-    from rfmlab.session import scratch_path
     from rfmlab.sources import read_cluster_labels
 
     from rfmlab.session import ensure_checkpoint_dir
@@ -497,9 +489,8 @@ def upsert_customer_labels(spark: SparkSession, base_dir: str, run_time: str = "
 
 
 def segment_customers_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit, compare and name segments from the raw export; write the reports."""
+    """Fit, compare and name segments from the raw export; write all reports."""
     from rfmlab.plans.pipeline import PipelineConfig, run_pipeline
-    from rfmlab.session import scratch_path
 
     out = run_pipeline(read_invoice_lines(spark, base_dir), scratch_path(spark, "segmentation"), PipelineConfig())
     return out["segment_customers"]
@@ -515,8 +506,6 @@ def kmeans_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """The invoice export written as delimited text and read back with its schema."""
-    from rfmlab.session import scratch_path
-    from rfmlab.sources.csv_io import csv_scan, csv_sink
     from rfmlab.sources.tables import INVOICE_SCHEMA
 
     path = scratch_path(spark, "invoice-csv")
