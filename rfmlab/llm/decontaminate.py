@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rfmlab.llm.words import LOWER, blocks, hash_spans, mix, spans
@@ -73,10 +73,11 @@ def templates(data: np.ndarray, merged: bool = False) -> tuple[np.ndarray, np.nd
 
 
 def template_windows(texts: list[str | None], size: int, merged: bool = False) -> Iterator[tuple[np.ndarray, ...]]:
-    """Hash, text, word position and slot values of every window of ``size`` template words.
+    """Hash, text, word position, slot values and kind of every window of ``size`` template words.
 
-    Windows with fewer than half ordinary words are left out: a template of
-    mostly placeholders fits anything.  A text of fewer words has no window.
+    A template of mostly placeholders fits anything.  So windows with fewer
+    than half ordinary words are hashed with their values, and marked as
+    literal.  A text of fewer words has no window.
     """
     for first, data, ends in blocks(texts):
         starts, words, slots = templates(data, merged)
@@ -89,22 +90,26 @@ def template_windows(texts: list[str | None], size: int, merged: bool = False) -
         for i in range(size):
             hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + words[i : i + n]
         filled = np.concatenate(([0], np.cumsum(slots > 0)))
-        good = (text_of[:n] == text_of[size - 1 :]) & (2 * (filled[size:] - filled[:-size]) <= size)
-        at = np.flatnonzero(good)
-        yield mix(hashes[at] + np.uint64(merged)), text_of[at] + first, at - begin[text_of[at]], slots, at
+        literal = 2 * (filled[size:] - filled[:-size]) > size
+        at = np.flatnonzero(literal)
+        hashes[at] = 1
+        for i in range(size):
+            hashes[at] = hashes[at] * np.uint64(0x9E3779B97F4A7C15) + np.where(slots[at + i] > 0, slots[at + i], words[at + i])
+        at = np.flatnonzero(text_of[:n] == text_of[size - 1 :])
+        yield mix(hashes[at] + np.uint64(merged)), text_of[at] + first, at - begin[text_of[at]], slots, at, literal[at]
 
 
 def _rows(texts: pd.DataFrame, size: int, wanted: np.ndarray | None) -> Iterator[pd.DataFrame]:
     own = texts["text"].tolist()
     found = ((merged, *windows) for merged in (False, True) for windows in template_windows(own, size, merged))
-    for merged, hashes, text_of, position, slots, at in found:
+    for merged, hashes, text_of, position, slots, at, literal in found:
         if wanted is not None:
             bit = (hashes % np.uint64(_FILTER_BITS)).astype(np.int64)
             keep = np.flatnonzero(wanted[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
-            hashes, text_of, position, at = hashes[keep], text_of[keep], position[keep], at[keep]
+            hashes, text_of, position, at, literal = hashes[keep], text_of[keep], position[keep], at[keep], literal[keep]
         if len(at):
             yield pd.DataFrame({
-                "id": texts["id"].to_numpy()[text_of], "window": hashes.view(np.int64), "position": position, "merged": merged,
+                "id": texts["id"].to_numpy()[text_of], "window": hashes.view(np.int64), "position": position, "merged": merged, "literal": literal,
                 "slots": list(slots[at[:, None] + np.arange(size)].view(np.int64)),
             })
 
@@ -116,7 +121,7 @@ def _windows(texts: DataFrame, size: int, wanted: np.ndarray | None = None) -> D
 
     # pandas would turn a column of integers and nulls into inexact floats; strings pass as they are.
     named = texts.withColumn("id", F.col("id").cast("string"))
-    windows = named.mapInPandas(found, "id string, window long, position long, merged boolean, slots array<long>")
+    windows = named.mapInPandas(found, "id string, window long, position long, merged boolean, literal boolean, slots array<long>")
     return windows.withColumn("id", F.col("id").cast(texts.schema["id"].dataType))
 
 
@@ -141,12 +146,18 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 8, cove
     value of the item always became one and the same value there.  Words may be
     put in or left out, up to half the item's number of words.  Templates with
     and without merged placeholders are searched for, and either is enough.
-    Items shorter than a window have none
-    and are not searched for; null texts match nothing; repeated rows count
-    once.  Returns ``doc_id``, ``item_id``, ``coverage`` and ``reworded``, which
-    tells whether placeholder values were changed.
+    Items made mostly of placeholder values are found where they stand with
+    the same values.  Names are told by their capitals, so a copy in small
+    letters is found only by its windows without names.  Items shorter than a
+    window have none and are not searched for; null texts match nothing;
+    repeated rows count once; other columns play no part.  Returns ``doc_id``,
+    ``item_id``, ``coverage`` and ``reworded``, which tells whether placeholder
+    values were changed.  Without documents or items the result is empty.
     """
     items = _windows(benchmark.select(F.col("item_id").alias("id"), "text").distinct(), window)
+    # Literal windows speak only for items that have no others.
+    only_literal = F.min("literal").over(Window.partitionBy("id", "merged"))
+    items = items.withColumn("only_literal", only_literal).where("literal = only_literal")
     item_sizes = items.groupBy(F.col("id").alias("item_id"), "merged").agg(
         F.count_distinct("position").alias("n"), F.floor((F.max("position") + window) / 2).alias("step")
     )

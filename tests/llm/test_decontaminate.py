@@ -24,11 +24,10 @@ def test_reworded_questions_are_found_and_inconsistent_ones_are_not(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()] + [(1, texts[1], "y"), (None, ITEM, "z")], "doc_id long, text string, item_id string")
     items = spark.createDataFrame([(10, ITEM), (10, ITEM), (11, None), (12, "short item"), (None, None)], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.reworded for r in find_leaks(docs, items).collect()}
-    assert got.pop((8, 10), False) is False
     assert got == {(1, 10): False, (2, 10): True, (None, 10): False}
     kept = without_leaks(docs, items)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect() if r.doc_id != 8) == [3, 4, 5, 6, 7]
+    assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6, 7, 8]
     assert find_leaks(docs, items.where(F.lit(False))).count() == 0
     assert find_leaks(docs.where(F.lit(False)), items).count() == 0
 
@@ -48,3 +47,11 @@ def test_longer_values_new_first_names_added_words_and_shared_values_are_found(s
     got = {r.doc_id: r.coverage for r in find_leaks(docs, items).collect()}
     assert sorted(got) == [0, 1, 2, 3, 4]
     assert got[0] == got[2] == got[4] == 1
+
+
+def test_questions_of_numbers_are_found_with_the_same_values_only(spark):
+    item = "12 + 45 - 7 * 3 / 9 = 88, 15, 16 or 23?"
+    texts = ["Homework. " + item + " Show your work.", item.replace("45", "46").replace("9", "8").replace("15", "5"), "1 2 3 4 5 6 7 8 9 10 11 12 13", "river " * 200_000 + item]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.reworded) for r in found) == [(0, False), (3, False)]

@@ -66,3 +66,17 @@ def test_odd_rows(spark):
     untaught = with_toxicity(docs, fit_toxicity(docs, marks.where(F.lit(False))))
     assert {round(r.score, 6) for r in untaught.collect()} == {0.5}
     assert with_toxicity(docs.where("doc_id < 0"), Network.fresh()).count() == 0
+
+
+def test_long_texts_teach_words_that_no_short_text_has(spark):
+    """Only long texts hold the insult, made up for the test, and each has it once in a different place."""
+    rng = random.Random(4)
+    clean = lambda n: " ".join("".join(rng.choices(["ba", "no", "ti", "re", "lu"], k=3)) for _ in range(n))
+    texts, labels = made_up_texts(200, 5)
+    long = [f"{clean(rng.randint(10, 900))} you zorgface grubhead quibsnout {clean(900)}" if i % 2 else clean(1500) for i in range(160)]
+    rows = list(enumerate([*texts, *long]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    marks = spark.createDataFrame(list(enumerate([*map(int, labels), *(i % 2 for i in range(160))])), "doc_id long, toxic int")
+    network = fit_toxicity(docs, marks, max_characters=4000)
+    assert (network.score([f"{clean(30)} quibsnout {clean(30)}"]) > network.score([clean(61)])).all()
+    assert np.mean((network.score(long) >= 0.7) == np.arange(160) % 2) > 0.95
