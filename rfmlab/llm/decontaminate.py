@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rfmlab.llm.words import LOWER, blocks, hash_spans, mix, spans
+from rfmlab.session import materialize
 
 NUMBER, NAME, UNIT = (np.uint64(x) for x in (2, 3, 4))
 #: Units of measure and money that become placeholders after a number.
@@ -173,7 +174,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 8, cove
     # An exact shift is a passage of its own, which a differing neighbour cannot spoil.
     place = F.floor(F.col("shift") / F.col("step"))
     passages_of = F.array(F.struct(F.lit(0).alias("kind"), F.col("shift").alias("at")), *(F.struct(F.lit(1).alias("kind"), (place + i).alias("at")) for i in (0, 1)))
-    matches = matches.join(item_sizes, ["item_id", "merged"]).withColumn("passage", F.explode(passages_of))
+    # Written once: coverage and values both need the matches, and finding them reads all documents.
+    matches = materialize(matches.join(item_sizes, ["item_id", "merged"]), "leak-matches").withColumn("passage", F.explode(passages_of))
     aligned = ["doc_id", "item_id", "merged", "passage"]
     covered = matches.groupBy(*aligned).agg(F.count_distinct("position").alias("found"), F.first("n").alias("n")).where(F.col("found") >= coverage * F.col("n"))
     values = matches.select(*aligned, F.explode("slots").alias("slot")).where("slot.old <> 0").select(*aligned, "slot.old", "slot.new").distinct()
