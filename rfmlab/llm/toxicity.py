@@ -241,8 +241,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_texts: int = 3000,
 
     ``labels`` has ``doc_id`` and ``toxic``.  The sample takes at most
     ``max_texts`` labels of each kind, by a hash of their doc_id.  A text longer
-    than ``max_characters`` is read whole by a first network, which learned from
-    the shorter ones, and its most toxic passage of a quarter of that length
+    than ``max_characters`` is read whole by a rough first network, which learned
+    from the shorter ones, and its most toxic passage of a quarter of that length
     joins the sample.  So at most 72 million characters reach the driver with
     the default bounds.
     """
@@ -251,16 +251,17 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_texts: int = 3000,
     sample = labels.where("toxic > 0").orderBy(*by_hash).limit(max_texts).unionByName(labels.where("toxic <= 0").orderBy(*by_hash).limit(max_texts))
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     rows = texts.where(F.length("text") <= max_characters).orderBy(*by_hash, "text").toPandas()
-    network = train(rows["text"].tolist(), (rows["toxic"] > 0).to_numpy(np.float32))
+    longer = texts.where(F.length("text") > max_characters)
+    if longer.isEmpty():
+        return train(rows["text"].tolist(), (rows["toxic"] > 0).to_numpy(np.float32))
+    rough = train(rows["text"].tolist(), (rows["toxic"] > 0).to_numpy(np.float32), steps=100)
     size = max(1, max_characters // 4)
     # Neighbouring passages share a quarter, so that none cuts through what makes a text toxic.
     starts = F.sequence(F.lit(1), F.length("text"), F.lit(max(1, size * 3 // 4)))
-    passages = texts.where(F.length("text") > max_characters).select("doc_id", "toxic", F.xxhash64("text").alias("whole"), "text", F.explode(starts).alias("start"))
+    passages = longer.select("doc_id", "toxic", F.xxhash64("text").alias("whole"), "text", F.explode(starts).alias("start"))
     passages = passages.select("doc_id", "toxic", "whole", "start", F.substring("text", F.col("start"), F.lit(size)).alias("text"))
     worst = F.max_by("text", F.struct("score", -F.col("start")))
-    found = with_toxicity(passages, network).groupBy("doc_id", "toxic", "whole").agg(worst.alias("text")).orderBy(*by_hash, "whole").toPandas()
-    if found.empty:
-        return network
+    found = with_toxicity(passages, rough).groupBy("doc_id", "toxic", "whole").agg(worst.alias("text")).orderBy(*by_hash, "whole").toPandas()
     rows = pd.concat([rows, found[["doc_id", "text", "toxic"]]])
     return train(rows["text"].tolist(), (rows["toxic"] > 0).to_numpy(np.float32))
 
