@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from rfmlab.llm.graph import bits_apart, link_buckets
+from rfmlab.llm.graph import bits_apart, join_large, link_buckets
 from rfmlab.session import materialize
 
 #: Shingles whose bits are counted at once, so that long texts need no more memory.
@@ -88,10 +88,10 @@ def near_duplicate_documents(documents: DataFrame, shingle_words: int = 4, max_d
     marked = materialize(documents.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
     lowest = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest"))
     linked = link_fingerprints(lowest.select("fingerprint"), max_distance)
-    grouped = lowest.join(linked, lowest.fingerprint == linked.node, "left").select("fingerprint", "lowest", F.coalesce("component", "fingerprint").alias("component"))
+    grouped = join_large(lowest, linked, lowest.fingerprint == linked.node, "left").select("fingerprint", "lowest", F.coalesce("component", "fingerprint").alias("component"))
     smallest = grouped.groupBy("component").agg(F.min("lowest").alias("component_id"))
-    groups = grouped.join(smallest, "component").select("fingerprint", "component_id")
-    return marked.join(groups, "fingerprint").select(
+    groups = join_large(grouped, smallest, "component").select("fingerprint", "component_id")
+    return join_large(marked, groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -107,7 +107,7 @@ def one_of_each_group(documents: DataFrame, shingle_words: int = 4, max_distance
     first = marked.groupBy("fingerprint").agg(F.min("row").alias("row"))
     linked = link_fingerprints(first.select("fingerprint"), max_distance)
     group = F.coalesce("component", "fingerprint")
-    kept = first.join(linked, first.fingerprint == linked.node, "left").groupBy(group.alias("group")).agg(F.min("row").alias("row")).select("row.*")
+    kept = join_large(first, linked, first.fingerprint == linked.node, "left").groupBy(group.alias("group")).agg(F.min("row").alias("row")).select("row.*")
     same = documents.doc_id.eqNullSafe(kept.doc_id) & (F.xxhash64(documents.text) == kept.text_key)
     rows = documents.join(kept, same, "left_semi").withColumn("_text_key", F.xxhash64("text"))
     return rows.dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")

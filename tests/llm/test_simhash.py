@@ -4,6 +4,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from rfmlab.llm import graph
 from rfmlab.llm.graph import connected_components
 from rfmlab.llm.simhash import fingerprint_text, link_fingerprints, near_duplicate_documents
 
@@ -63,6 +64,20 @@ def test_links_equal_brute_force_in_dense_and_sparse_groups(spark):
         link_fingerprints(linked, 6)
 
 
+def test_no_table_of_nodes_is_gathered_in_the_driver(spark, monkeypatch, capsys):
+    written = graph.materialize
+
+    def explained(df, name="table"):
+        df.explain()
+        return written(df, name)
+
+    monkeypatch.setattr(graph, "materialize", explained)
+    nodes = [(i << 40 | i % 7,) for i in range(300)]
+    link_fingerprints(written(spark.createDataFrame(nodes, "fingerprint long"))).collect()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_documents_with_nulls_repeats_and_extra_columns(spark):
     long_text = " ".join(f"w{i}" for i in range(70_000))
     rows = [(5, None, 1), (3, "", 2), (9, "same text here", 3), (9, "same text here", 3), (8, "same  TEXT here", 4), (None, "alone", 5), (1, long_text, 6)]
