@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmlab.llm.graph import link_buckets
+from rfmlab.llm.graph import join_large, link_buckets
 from rfmlab.llm.simhash import ball_keys
 from rfmlab.session import materialize
 
@@ -134,14 +134,14 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.98, sample: int = 20_
 
     def close(pairs: DataFrame) -> DataFrame:
         cosine = _dot(F.col("embedding_a"), F.col("embedding_b")) / (F.col("norm_a") * F.col("norm_b"))
-        return pairs.join(a, "a").join(b, "b").where(F.size("embedding_a") == F.size("embedding_b")).where(cosine >= min_cosine).select("a", "b")
+        return join_large(join_large(pairs, a, "a"), b, "b").where(F.size("embedding_a") == F.size("embedding_b")).where(cosine >= min_cosine).select("a", "b")
 
     components = materialize(link_buckets(codes, keys, close), "vector-groups")
-    degree = count_links(distinct.join(components, "node").select("component", "node", "embedding", "n"), min_cosine)
-    placed = distinct.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    degree = count_links(join_large(distinct, components, "node").select("component", "node", "embedding", "n"), min_cosine)
+    placed = join_large(distinct, components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = placed.groupBy("component").agg(F.min("lowest").alias("component_id"))
-    facts = placed.join(lowest, "component").join(degree, "node", "left").select("node", (F.coalesce("others", F.lit(0)) + F.col("n") - 1).alias("n_links"), "component_id")
-    return rows.select("vec_id", "node").join(facts, "node", "left").select(
+    facts = join_large(join_large(placed, lowest, "component"), degree, "node", "left").select("node", (F.coalesce("others", F.lit(0)) + F.col("n") - 1).alias("n_links"), "component_id")
+    return join_large(rows.select("vec_id", "node"), facts, "node", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"),
     ).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
