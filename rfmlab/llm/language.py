@@ -27,7 +27,7 @@ def trigrams(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarr
 
     Digits, punctuation and white space all count as a gap; trigrams of gaps only are left out.
     """
-    for first, data, ends in blocks(texts):
+    for first, data, ends in blocks(texts, 1 << 17):
         letters = np.where(_SKIP[data], 0, LOWER[data]).astype(np.uint32)
         codes = letters[:-2] << 16 | letters[1:-1] << 8 | letters[2:] if len(letters) > 2 else np.zeros(0, np.uint32)
         at = np.flatnonzero(letters[1:-1]) if len(codes) else np.zeros(0, np.int64)
