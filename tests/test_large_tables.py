@@ -1,8 +1,9 @@
 """Ways of working that keep large tables out of single tasks and off the disk."""
 
 import numpy as np
+import pandas as pd
 
-from rfmlab.operators import metrics, profiling
+from rfmlab.operators import metrics, neighbors, profiling
 from rfmlab.sources import csv_io
 
 
@@ -41,3 +42,14 @@ def test_large_csv_tables_are_several_files(spark, tmp_path, monkeypatch):
     csv_io.csv_sink(numbers, f"{tmp_path}/one", single_file=True)
     assert [len(list((tmp_path / name).glob("part-*"))) for name in ("many", "one")] == [3, 1]
     assert csv_io.csv_scan(spark, f"{tmp_path}/many", "id long").count() == 25
+
+
+def test_results_of_chunk_pairs_leave_before_their_batch_ends(monkeypatch):
+    class Pairs:
+        def mapInPandas(self, run, schema):
+            return run
+
+    monkeypatch.setattr(neighbors, "_HELD", 4)
+    run = neighbors.map_chunk_pairs(Pairs(), 1, lambda row, s, lx, rx, d2: pd.DataFrame({"d2": d2.ravel()}), "d2 double")
+    batch = pd.DataFrame({"l_f0": [[0.0, 1.0]] * 5, "r_f0": [[3.0]] * 5})
+    assert [part["d2"].tolist() for part in run([batch])] == [[9.0, 4.0] * 2, [9.0, 4.0] * 2, [9.0, 4.0]]
