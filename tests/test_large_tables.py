@@ -2,8 +2,9 @@
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
-from rfmlab.operators import metrics, neighbors, profiling
+from rfmlab.operators import dbscan, metrics, neighbors, profiling
 from rfmlab.sources import csv_io
 
 
@@ -53,3 +54,20 @@ def test_results_of_chunk_pairs_leave_before_their_batch_ends(monkeypatch):
     run = neighbors.map_chunk_pairs(Pairs(), 1, lambda row, s, lx, rx, d2: pd.DataFrame({"d2": d2.ravel()}), "d2 double")
     batch = pd.DataFrame({"l_f0": [[0.0, 1.0]] * 5, "r_f0": [[3.0]] * 5})
     assert [part["d2"].tolist() for part in run([batch])] == [[9.0, 4.0] * 2, [9.0, 4.0] * 2, [9.0, 4.0]]
+
+
+def test_dense_sheets_are_linked_without_measuring_all_their_points(spark, monkeypatch):
+    # Two dense sheets lie just within eps of each other, and a third one beyond it.
+    x = np.random.default_rng(5).uniform(0, 0.48, (3000, 3))
+    x[:, 0] = np.repeat([0.0, 0.27, 0.6], 1000)
+    points = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(x)], "customer_id long, recency double, frequency double, monetary double")
+    measured = []
+
+    def counted(pairs, *args):
+        measured.append(pairs.agg(F.sum(F.size("l_loc") * F.size("r_loc"))).first()[0] or 0)
+        return neighbors.map_chunk_pairs(pairs, *args)
+
+    monkeypatch.setattr(dbscan, "map_chunk_pairs", counted)
+    found = {r.customer_id: r.cluster for r in dbscan.dbscan(points, 0.3, 10).collect()}
+    assert [found[i] for i in range(3000)] == [0] * 2000 + [1] * 1000
+    assert sum(measured) < 3000
