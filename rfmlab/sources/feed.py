@@ -56,9 +56,14 @@ def parsed_date(field: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """All feed lines with their text, skip flag, typed fields and first failing check."""
+    """All feed lines with their text, skip flag, typed fields and first failing check.
+
+    Lines are few bytes but much work, so they are dealt out to all cores
+    instead of being parsed by the few tasks that their files fill.
+    """
     text = decoded_text(F.col("raw"))
-    staged = lines.select("file_name", "line_no", text.alias("text"))
+    spread = lines.repartition(2 * lines.sparkSession.sparkContext.defaultParallelism, "file_name", "line_no")
+    staged = spread.select("file_name", "line_no", text.alias("text"))
     staged = staged.select(
         "*",
         ((F.col("text") == "") | (F.col("text") == HEADER)).alias("skipped"),

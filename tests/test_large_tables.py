@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from rfmlab.operators import dbscan, metrics, neighbors, profiling
-from rfmlab.sources import csv_io
+from rfmlab.sources import csv_io, feed
 
 
 def test_silhouette_of_several_labellings_writes_no_tile_pairs(spark, capsys):
@@ -71,3 +71,12 @@ def test_dense_sheets_are_linked_without_measuring_all_their_points(spark, monke
     found = {r.customer_id: r.cluster for r in dbscan.dbscan(points, 0.3, 10).collect()}
     assert [found[i] for i in range(3000)] == [0] * 2000 + [1] * 1000
     assert sum(measured) < 3000
+
+
+def test_lines_of_one_file_are_parsed_by_several_tasks(spark):
+    # A line made up for this test.
+    line = b"1,A,thing,2,3/4/2024 5:06,1.5,17850,Spain"
+    lines = spark.createDataFrame([("f", i, line) for i in range(100)], "file_name string, line_no long, raw binary").coalesce(1)
+    per_task = feed.parse_lines(lines).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 100
+    assert len(per_task) > 1
