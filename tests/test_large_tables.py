@@ -89,3 +89,14 @@ def test_noise_customers_need_the_export_once(spark, sf_small, monkeypatch):
     monkeypatch.setattr(base, "clean_lines", lambda *args: reads.append(args) or clean_lines(*args))
     assert set(jobs.dbscan_noise_customers(spark, sf_small).columns) == {"customer_id", "recency", "frequency", "monetary"}
     assert len(reads) == 1
+
+
+def test_sums_of_distances_leave_a_task_once():
+    def tile(side, number, x):
+        places = {"id": np.arange(len(x)) + 10 * number, "x0": np.array(x), "codes": np.full(len(x), 1 << 32), "at": np.arange(len(x))}
+        return {f"{side}_tile": number} | {f"{side}_{name}": column for name, column in places.items()}
+
+    left, right = [tile("left", 0, [0.0, 1.0]), tile("left", 1, [5.0])], [tile("right", i, [float(i)]) for i in range(3)]
+    met = [pd.DataFrame([a | b for a in left]) for b in right]
+    found = pd.concat(metrics._tile_pair_sums(["a"], 1)(met))
+    assert found[["id", "dist_sum", "cnt"]].values.tolist() == [[0, 3.0, 3], [1, 2.0, 3], [10, 12.0, 3]]
