@@ -100,3 +100,16 @@ def test_sums_of_distances_leave_a_task_once():
     met = [pd.DataFrame([a | b for a in left]) for b in right]
     found = pd.concat(metrics._tile_pair_sums(["a"], 1)(met))
     assert found[["id", "dist_sum", "cnt"]].values.tolist() == [[0, 3.0, 3], [1, 2.0, 3], [10, 12.0, 3]]
+
+
+def test_neighbours_in_dense_columns_are_counted_without_measuring_each():
+    rng = np.random.default_rng(3)
+    # Values on a lattice of 0.1 put many pairs right at the radius.
+    points = np.unique(np.column_stack([rng.integers(0, 4, (900, 2)) * 0.1, rng.integers(0, 90, 900) * 0.1]), axis=0)
+    weights = rng.integers(1, 5, len(points))
+    mixed = points[rng.permutation(len(points))]
+    assert (neighbors.weights_within(mixed, points, weights, 0.09) == (neighbors.block_d2(mixed, points) <= 0.09) @ weights).all()
+
+    # All of 400,000 customers are near each other: 160 billion pairs, which no distance matrix gets through.
+    column = np.column_stack([np.zeros((400_000, 2)), np.linspace(0.0, 0.2, 400_000)])
+    assert (neighbors.weights_within(column, column, np.ones(len(column), np.int64), 0.09) == len(column)).all()
